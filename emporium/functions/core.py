@@ -88,5 +88,9 @@ def whole_days(start: str | Column, end: str | Column) -> Column:
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:
     """Seconds from ``start`` to ``end`` (timestamps without time zone), as double."""
-    return (F.unix_micros(col_of(end).cast("timestamp"))
-            - F.unix_micros(col_of(start).cast("timestamp"))).cast("double") / 1e6
+    return F.timestamp_diff("MICROSECOND", col_of(start), col_of(end)).cast("double") / 1e6
+
+
+def zero_money() -> Column:
+    """The amount 0 as ``decimal(20,2)``."""
+    return F.lit(0).cast(MONEY)

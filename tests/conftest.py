@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 import os
-import sys
 from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from emporium.session import build_session  # noqa: E402
+from emporium.session import build_session
 
 
 @pytest.fixture(scope="session")
