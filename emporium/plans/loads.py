@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emporium.plans.customer_value import DEFAULT_AS_OF, most_valuable_customers
 from emporium.plans.facts import order_item_facts
@@ -132,7 +133,6 @@ def ranking_report_job(spark: SparkSession, extracts_dir: str,
 
 def rolling_report_job(spark: SparkSession, extracts_dir: str) -> DataFrame:
     """Write the rolling monthly spend report (unless present) and return it."""
-    from pyspark.sql import functions as F
     wh = new_warehouse(spark, "rolling")
     load_extract(wh, extracts_dir, specs.ORDER_ITEMS)
     load_extract(wh, extracts_dir, specs.ORDERS)
@@ -140,3 +140,10 @@ def rolling_report_job(spark: SparkSession, extracts_dir: str) -> DataFrame:
     wh.create_as_if_absent(ROLLING_TABLE, rolling_quarters(facts))
     return wh.read(ROLLING_TABLE).orderBy(F.asc_nulls_last("customer_id"),
                                           F.asc_nulls_last("month"))
+
+
+def table_preview_job(spark: SparkSession, extracts_dir: str, n: int = 20) -> DataFrame:
+    """Load the orders extract and return its first ``n`` rows by order_id."""
+    wh = new_warehouse(spark, "preview")
+    load_extract(wh, extracts_dir, specs.ORDERS)
+    return wh.preview(specs.ORDERS.name, specs.ORDERS.key, n)

@@ -99,6 +99,8 @@ def read_csv(spark: SparkSession, path: str | list[str], spec: TableSpec,
            .option("escape", '"')
            .option("mode", "FAILFAST")
            .option("enforceSchema", "true")
+           .option("ignoreLeadingWhiteSpace", "false")
+           .option("ignoreTrailingWhiteSpace", "false")
            .option("nullValue", "")
            .option("emptyValue", "")
            .csv(path))
