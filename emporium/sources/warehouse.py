@@ -96,7 +96,7 @@ class Warehouse:
         """Create an empty typed table; leave an existing one alone."""
         if not self.exists(name):
             empty = self.spark.createDataFrame([], schema)
-            self._write(name, empty.coalesce(1), "base", f"create")
+            self._write(name, empty.coalesce(1), "base", "create")
 
     def overwrite(self, name: str, df: DataFrame, tag: str | None = None) -> None:
         """Replace the table's rows (skipped if the tagged step already ran)."""
@@ -126,11 +126,15 @@ class Warehouse:
         part always enter under a unique key; under a primary key they fail
         the load before anything is written.
         """
-        self.create_if_absent(spec.name, spec.schema)
         if self._has_tag(spec.name, tag):
             return
         if spec.is_primary:
             check_primary_key(batch, spec.key, spec.name)
+        if not self.exists(spec.name):
+            # Creating the table and inserting into it is one committed write.
+            admitted = new_rows(batch, None, spec.key, order).select(*spec.columns)
+            self._write(spec.name, admitted, "base", tag)
+            return
         stored = self.read(spec.name)
         admitted = new_rows(batch, stored, spec.key, order).select(*spec.columns)
         self._write(spec.name, admitted, "add", tag)
