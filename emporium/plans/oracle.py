@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pathlib import Path
 
-SQL_DIR = Path(__file__).parent
+PACKAGE_DIR = Path(__file__).resolve().parents[1]
 
 
 def oracle_statements() -> dict[str, str]:
-    """Query name to its reference SQL."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    """Query name to its reference SQL, from the .sql files beside the jobs."""
+    return {p.stem: p.read_text() for p in sorted(PACKAGE_DIR.glob("*/*.sql"))}

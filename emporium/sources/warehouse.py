@@ -92,6 +92,13 @@ class Warehouse:
         paths = [f"{self._table_dir(name)}/{s}" for s in segs]
         return self.spark.read.parquet(*paths)
 
+    def read_tagged(self, name: str, tag: str) -> DataFrame | None:
+        """The rows of the committed segment written under ``tag``, if any."""
+        segs = [s for s in self._committed(name) if s.endswith(f"-{tag}")]
+        if not segs:
+            return None
+        return self.spark.read.parquet(f"{self._table_dir(name)}/{segs[-1]}")
+
     def create_if_absent(self, name: str, schema: StructType) -> None:
         """Create an empty typed table; leave an existing one alone."""
         if not self.exists(name):

@@ -1 +1 @@
-"""streaming of the emporium library."""
+"""Structured Streaming jobs of the emporium library."""
