@@ -38,11 +38,20 @@ class Extracts:
         """The extract bound to ``spec`` by position, with file position ``_pos``."""
         return read_extract(self.spark, self.dir, spec)
 
-    def stored(self, spec: TableSpec) -> DataFrame:
-        """Rows a keyed load of this extract stores into an empty table."""
+    def stored(self, spec: TableSpec, columns: list[str] | None = None) -> DataFrame:
+        """Rows a keyed load of this extract stores into an empty table.
+
+        ``columns`` limits the result to the columns a report needs. The
+        surviving row of each key depends only on its file position, so the
+        projection is applied before the shuffle and unread columns are
+        neither scanned nor moved.
+        """
         typed = self.typed(spec)
         if spec.is_primary:
             check_primary_key(typed, spec.key, spec.name)
+        if columns is not None:
+            keep = list(spec.key) + [c for c in columns if c not in spec.key]
+            typed = typed.select(*keep, POS)
         return keep_first(typed, spec.key, POS).drop(POS)
 
     # -- shared report inputs ---------------------------------------------
@@ -54,7 +63,10 @@ class Extracts:
 
     def facts(self) -> DataFrame:
         """The order-item fact over the stored items and orders."""
-        return order_item_facts(self.stored_items(), self.stored_orders())
+        items = self.stored(specs.ORDER_ITEMS, ["product_id", "seller_id", "price"])
+        orders = self.stored(specs.ORDERS, ["customer_id", "order_status",
+                                            "order_delivered_customer_date"])
+        return order_item_facts(items, orders)
 
     def latest_orders(self) -> DataFrame:
         """One row per order_id: its last row in file order."""
