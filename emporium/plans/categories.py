@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.core import zero_money, MONEY, exact_sum, month_start, safe_ratio
+from emporium.operators.quantiles import exact_quantiles
 from emporium.plans.inputs import Extracts
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -69,12 +70,12 @@ def price_quartiles_job(spark: SparkSession, extracts_dir: str) -> DataFrame:
     items = (delivered_category_items(Extracts(spark, extracts_dir))
              .where(F.col("price").isNotNull())
              .withColumn("price", F.col("price").cast("double")))
-    q = F.percentile("price", F.array(*[F.lit(p) for p in QUARTILES]))
-    return (items.groupBy("category")
-            .agg(F.count(F.lit(1)).alias("items"), q.alias("_q"),
-                 F.min("price").alias("min_price"), F.max("price").alias("max_price"))
-            .select("category", "items", F.col("_q")[0].alias("p25"),
-                    F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"),
+    quartiles = exact_quantiles(items, ["category"], "price", list(QUARTILES),
+                                ["p25", "p50", "p75"])
+    ranges = items.groupBy("category").agg(F.min("price").alias("min_price"),
+                                           F.max("price").alias("max_price"))
+    return (quartiles.join(ranges, "category")
+            .select("category", F.col("n").alias("items"), "p25", "p50", "p75",
                     "min_price", "max_price"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.core import month_start, seconds_between
 from emporium.functions.text import LETTER_RUN, canonical_text, fold_accents
+from emporium.operators.quantiles import exact_quantiles
 from emporium.plans.inputs import Extracts
 from emporium.plans.orders import delivery_times
 
@@ -18,15 +19,19 @@ DELAY_BUCKETS = (("early", None), ("on_time", -7), ("late_1_7", 1), ("late_8_30"
 
 def response_times_job(spark: SparkSession, extracts_dir: str) -> DataFrame:
     """Per creation month and score: count, mean and exact median answer hours."""
-    reviews = Extracts(spark, extracts_dir).stored_reviews().withColumn(
-        "answer_hours",
-        seconds_between("review_creation_date", "review_answer_timestamp") / 3600.0)
-    return (reviews.groupBy(month_start("review_creation_date").alias("month"),
-                            "review_score")
-            .agg(F.count(F.lit(1)).alias("reviews"),
-                 F.avg("answer_hours").alias("avg_answer_hours"),
-                 F.percentile("answer_hours", 0.5).alias("median_answer_hours"),
-                 F.count(F.when(F.col("answer_hours") > 168, 1)).alias("over_7_days")))
+    reviews = (Extracts(spark, extracts_dir).stored_reviews()
+               .withColumn("month", month_start("review_creation_date"))
+               .withColumn("answer_hours",
+                           seconds_between("review_creation_date", "review_answer_timestamp")
+                           / 3600.0))
+    keys = ["month", "review_score"]
+    summary = (reviews.groupBy(*keys)
+               .agg(F.count(F.lit(1)).alias("reviews"),
+                    F.avg("answer_hours").alias("avg_answer_hours"),
+                    F.count(F.when(F.col("answer_hours") > 168, 1)).alias("over_7_days")))
+    medians = exact_quantiles(reviews, keys, "answer_hours", [0.5], ["median_answer_hours"])
+    return (summary.join(medians.drop("n"), keys, "left")
+            .select(*keys, "reviews", "avg_answer_hours", "median_answer_hours", "over_7_days"))
 
 
 def _delay_bucket(delay: F.Column) -> F.Column:

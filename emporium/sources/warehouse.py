@@ -23,38 +23,17 @@ from pyspark.sql.types import StructType
 
 from emporium.operators.keyed import check_primary_key, new_rows
 from emporium.sources.extracts import POS
+from emporium.sources.files import Files
 from emporium.sources.specs import TableSpec
 
 
-class _Files:
-    """Listing through the Hadoop file system the session is configured with."""
-
-    def __init__(self, spark: SparkSession):
-        self._jvm = spark.sparkContext._jvm
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-
-    def _fs(self, path: str):
-        p = self._jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self._conf), p
-
-    def exists(self, path: str) -> bool:
-        fs, p = self._fs(path)
-        return bool(fs.exists(p))
-
-    def subdirs(self, path: str) -> list[str]:
-        fs, p = self._fs(path)
-        if not fs.exists(p):
-            return []
-        return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
-
-
 class Warehouse:
     """Tables stored as committed Parquet segments under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._files = _Files(spark)
+        self._files = Files(spark)
 
     # -- segments ---------------------------------------------------------
     def _table_dir(self, name: str) -> str:
