@@ -1,4 +1,4 @@
-"""Reference SQL for the reports, as DuckDB statements over the raw extracts.
+"""Expected-result SQL for the reports, as DuckDB statements over the raw extracts.
 
 Each ``<query>.sql`` file in this folder states, in plain SQL over views named
 as the extracts, what the query of that name returns. They serve as
@@ -15,5 +15,5 @@ PACKAGE_DIR = Path(__file__).resolve().parents[1]
 
 
 def oracle_statements() -> dict[str, str]:
-    """Query name to its reference SQL, from the .sql files beside the jobs."""
+    """Query name to its expected-result SQL, from the .sql files beside the jobs."""
     return {p.stem: p.read_text() for p in sorted(PACKAGE_DIR.glob("*/*.sql"))}
