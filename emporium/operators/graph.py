@@ -11,38 +11,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node, component`` where component is the smallest node in binary order.
 
-    Min-label propagation with pointer jumping: every round each node takes
-    the smallest label among itself and its neighbours, then the label of its
-    label. Labels only decrease and are always nodes of the same component,
-    so the loop stops when no label changes.
+    Two steps alternate until the edges no longer change. The first links the larger neighbours
+    of every node to the smallest node around it, the second does so for the smaller neighbours.
+    Long paths shrink by a constant factor each time, so the number of rounds grows with the
+    logarithm of the longest path, and the end state is a star around each smallest node.
     """
-    both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-            .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-            .where(F.col("a") != F.col("b"))
-            .distinct()
-            .checkpoint(eager=True))
-    nodes = (edges.select(F.col(src).alias("node"))
-             .unionByName(edges.select(F.col(dst).alias("node"))).distinct())
-    labels = nodes.withColumn("label", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "a"), "a").select(
-            F.col("b").alias("node"), "label")
-        stepped = (offered.unionByName(labels).groupBy("node")
-                   .agg(F.min("label").alias("label")))
-        hop = stepped.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        jumped = (stepped.join(hop, "label", "left")
-                  .select("node", F.least("label", F.coalesce("hop", "label")).alias("label"))
-                  .checkpoint(eager=True))
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
+        F.col("a").isNotNull() & F.col("b").isNotNull())
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    links = pairs.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct().checkpoint()
+    before = None
+    while True:
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)")),
+                          F.bit_xor(F.xxhash64("low", "high"))).first()
+        if state == before:
             break
-    return labels.withColumnRenamed("label", "component")
+        before = state
+        both = links.select(F.col("high").alias("u"), F.col("low").alias("v")).union(
+            links.select("low", "high"))
+        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.where(F.col("v") > F.col("u")).join(lowest, "u").select(
+            F.col("v").alias("high"), F.col("m").alias("low")).distinct()
+        smallest = large.groupBy("high").agg(F.min("low").alias("m"))
+        links = large.join(smallest, "high").where(F.col("low") != F.col("m")).select(
+            F.col("low").alias("high"), F.col("m").alias("low")).union(
+            smallest.select("high", "m")).distinct().checkpoint()
+    return nodes.join(links.withColumnRenamed("high", "node"), "node", "left").select(
+        "node", F.coalesce("low", "node").alias("component"))
 
 
 def co_buyer_rank(edges: DataFrame, person: str = "person", item: str = "seller",
@@ -92,4 +91,6 @@ def co_buyer_rank(edges: DataFrame, person: str = "person", item: str = "seller"
         state = new_state.select("i", "w", "k", F.col("r_new").alias("r"))
         if delta is None or delta < tol:
             break
+    else:
+        raise RuntimeError(f"scores still move by {delta} after {max_rounds} rounds")
     return state.select(F.col("i").alias(item), F.col("r").alias("score"))
