@@ -25,7 +25,7 @@ END = b"\n"          # stands for the end of a document; no word holds a line fe
 MARK = "\N{LOWER ONE EIGHTH BLOCK}"  # opens a word in the vocabulary
 DISCOUNT = 0.6       # taken off every seen word's count and given to the subword lattice
 PRIOR = 1000.0       # training pieces that the vocabulary's own scores are worth
-BLOCK_BYTES = 32_000_000
+BLOCK_BYTES = 16_000_000
 _models: dict[str, object] = {}
 
 
@@ -69,13 +69,17 @@ class Lattice:
     def log_probability(self, word: str) -> float:
         text = MARK + word
         piece, longest, exp, log = self.piece.get, self.longest, math.exp, math.log
+        unknown = {sign for sign in text if sign not in self.piece}  # spelt out in bytes
         forward = [0.0]
         for end in range(1, len(text) + 1):
             terms = [forward[start] + p for start in range(max(0, end - longest), end)
                      if (p := piece(text[start:end])) is not None]
-            if text[end - 1] not in self.piece:  # spelt out in bytes
+            if unknown and text[end - 1] in unknown:
                 terms.append(forward[end - 1] + sum(
                     self.byte.get(b, -20.0) for b in text[end - 1].encode("utf-8", "replace")))
+            if len(terms) == 1:
+                forward.append(terms[0])
+                continue
             top = max(terms)
             forward.append(top + log(sum([exp(t - top) for t in terms])))
         return forward[-1]

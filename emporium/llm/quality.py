@@ -114,7 +114,7 @@ def _measure(model_file: str):
                     share = np.diff(edges) / tokens
                     single = (np.searchsorted(ids, byte_ids, "right")
                               - np.searchsorted(ids, byte_ids, "left")).sum()
-                    yield (*base, band, int(tokens).bit_length(), chars / tokens, tokens / n,
+                    yield (*base, band, n.bit_length(), chars / tokens, tokens / n,
                            float(-(share * np.log2(share)).sum()), float(single) / tokens)
 
         yield from record_batches(rows(), _MEASURED)
