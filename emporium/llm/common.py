@@ -86,11 +86,28 @@ def _powers(base: int, n: int) -> np.ndarray:
 _up, _down = _powers(_BASE, 1 << 16), _powers(pow(_BASE, -1, 2**64), 1 << 16)
 
 
-def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte run ``data[start:end]``, alike wherever the run lies."""
+def _sums(data: np.ndarray) -> np.ndarray:
+    """Running sums of the bytes' numbers, each times a power that grows with its place."""
     global _up, _down
     if len(data) >= len(_up):
         _up, _down = _powers(_BASE, 2 * len(data)), _powers(pow(_BASE, -1, 2**64), 2 * len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_LETTER[data] * _up[:len(data)], out=sums[1:])
+    return sums
+
+
+def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each byte run ``data[start:end]``, alike wherever the run lies."""
+    sums = _sums(data)
     return mixed((sums[ends] - sums[starts]) * _down[starts])
+
+
+def all_run_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """The hashes of all runs of ``width`` bytes, in place order and less thoroughly mixed."""
+    sums = _sums(data)
+    hashes = sums[width:] - sums[:-width]
+    hashes *= _down[:len(hashes)]
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= np.uint64(0xBF58476D1CE4E5B9)
+    hashes ^= hashes >> np.uint64(29)
+    return hashes

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm.common import record_batches, run_hashes, written
+from emporium.llm.common import all_run_hashes, record_batches, run_hashes, written
 from emporium.llm.suffix_array import suffix_array
 
 WINDOW, GRAM = 50, 24
@@ -45,8 +45,7 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of the anchors of all ``WINDOW``-byte strings of a text."""
     if len(data) < WINDOW:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
-    starts = np.arange(len(data) - GRAM + 1)
-    grams = run_hashes(data, starts, starts + GRAM)
+    grams = all_run_hashes(data, GRAM)
     least = _sliding(grams, REACH + 1, np.minimum)
     highest = _sliding(np.pad(least, REACH), REACH + 1, np.maximum)
     places = np.flatnonzero(grams == highest)
@@ -71,14 +70,14 @@ def _emit_anchors(buckets: int):
         keys, ids = (np.array([row[i] for row in held], np.int64) for i in (0, 1))
         doc = np.repeat(np.arange(len(held)), [len(row[2]) for row in held])
         places, grams, contexts = (np.concatenate([row[i] for row in held]) for i in (2, 3, 4))
-        # of equal surroundings in this chunk only the earliest document's has to travel
+        # of equal surroundings in this chunk only the earliest document's have to travel
         order = np.lexsort((ids[doc], contexts))
         same = np.diff(contexts[order], prepend=contexts[order[:1]] ^ np.uint64(1)) == 0
         lead = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
         later = same & (ids[doc[order]] > ids[doc[order[lead]]])
         for key, packed in _by_key(keys[doc[order[later]]], places[order[later]]):
             yield key % buckets, None, None, None, None, None, None, key, packed
-        rest = np.sort(order[~same])
+        rest = np.sort(order[~later])
         bucket = ((grams[rest] >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
         rest = rest[np.argsort(bucket, kind="stable")]
         bucket = np.sort(bucket)
@@ -137,7 +136,7 @@ def _match(table: pa.Table) -> pa.Table:
         heads = np.flatnonzero(new_gram)
         mixed_docs = np.minimum.reduceat(doc, heads) < np.maximum.reduceat(doc, heads)
         several = np.add.reduceat(new_context.astype(np.int64), heads) > 1
-        unsettled = new_context & np.repeat(mixed_docs & several, np.diff(heads, append=len(order)))
+        unsettled = ~later & np.repeat(mixed_docs & several, np.diff(heads, append=len(order)))
         rows += [(key, packed, b"") for key, packed in _by_key(keys[order[later]], places[order[later]])]
         rows += [(key, b"", packed) for key, packed in _by_key(
             keys[order[unsettled]], places[order[unsettled]])]
@@ -153,7 +152,7 @@ def _surroundings(buckets: int):
             for batch in batches:
                 for key, doc_id, text, packed in zip(*[c.to_pylist() for c in batch.columns]):
                     places = np.frombuffer(b"".join(packed), np.uint32).astype(np.int64)
-                    grams = run_hashes(np.frombuffer(text, np.uint8), places, places + GRAM)
+                    grams = all_run_hashes(np.frombuffer(text, np.uint8), GRAM)[places]
                     bucket = (grams >> np.uint64(32)) % np.uint64(buckets)
                     for at, gram, b in zip(places.tolist(), grams.view(np.int64).tolist(),
                                            bucket.tolist()):
@@ -165,7 +164,7 @@ def _surroundings(buckets: int):
 
 def repeated_strings(texts: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(text number, offset) of every ``WINDOW``-byte string that a text of a smaller id holds."""
-    joined = b"\xff".join(texts)          # a byte that UTF-8 never uses
+    joined = b"\xff".join(texts)  # a byte that UTF-8 never uses
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     begins = np.cumsum(lengths + 1) - lengths - 1
     order = np.array(suffix_array(joined), np.int64)
@@ -182,9 +181,33 @@ def repeated_strings(texts: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, n
     return owner[later], offset[later]
 
 
+def may_repeat(texts: list[bytes], ids: np.ndarray) -> np.ndarray:
+    """False for texts that surely share no ``WINDOW``-byte string with a text of another id.
+
+    Most texts only share common words around their anchor; this keeps them out of the sorting.
+    """
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    strings = all_run_hashes(np.frombuffer(b"\xff".join(texts), np.uint8), WINDOW) if len(
+        texts) else np.empty(0, np.uint64)
+    begins = np.cumsum(lengths + 1) - lengths - 1
+    counts = np.maximum(lengths - WINDOW + 1, 0)
+    owner = np.repeat(np.arange(len(texts)), counts)
+    at = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts) + begins[owner]
+    strings = strings[at]
+    order = np.argsort(strings)
+    strings, owner = strings[order], owner[order]
+    twin = (strings[1:] == strings[:-1]) & (ids[owner[1:]] != ids[owner[:-1]])
+    keep = np.zeros(len(texts), bool)
+    keep[owner[1:][twin]] = keep[owner[:-1][twin]] = True
+    if twin.any():  # also the further texts that hold one of these strings
+        keep[owner[np.isin(strings, strings[1:][twin])]] = True
+    return keep
+
+
 def _settle(table: pa.Table) -> pa.Table:
     """Starts of repeated strings among surroundings that share anchors."""
-    table = table.sort_by("gram")
+    table = table.filter(pa.array(may_repeat(
+        table["bytes"].to_pylist(), table["doc_id"].to_numpy()))).sort_by("gram")
     grams = table["gram"].to_numpy()
     texts = table["bytes"].to_pylist()
     keys, ids, starts = (table[name].to_numpy() for name in ("key", "doc_id", "start"))
