@@ -206,8 +206,7 @@ def may_repeat(texts: list[bytes], ids: np.ndarray) -> np.ndarray:
 
 def _settle(table: pa.Table) -> pa.Table:
     """Starts of repeated strings among surroundings that share anchors."""
-    table = table.filter(pa.array(may_repeat(
-        table["bytes"].to_pylist(), table["doc_id"].to_numpy()))).sort_by("gram")
+    table = table.sort_by("gram")
     grams = table["gram"].to_numpy()
     texts = table["bytes"].to_pylist()
     keys, ids, starts = (table[name].to_numpy() for name in ("key", "doc_id", "start"))
@@ -216,8 +215,10 @@ def _settle(table: pa.Table) -> pa.Table:
     for a, z in zip(heads[:-1], heads[1:]):
         size += sum(map(len, texts[a:z]))
         if size >= ARRAY_BYTES or z == len(grams):
-            owner, offset = repeated_strings(texts[begin:z], ids[begin:z])
-            rows += _by_key(keys[begin:z][owner], starts[begin:z][owner] + offset)
+            left = begin + np.flatnonzero(may_repeat(texts[begin:z], ids[begin:z]))
+            if len(left):
+                owner, offset = repeated_strings([texts[i] for i in left], ids[left])
+                rows += _by_key(keys[left[owner]], starts[left[owner]] + offset)
             begin, size = z, 0
     return pa.table([pa.array(c) for c in zip(*rows)] if rows else [[], []],
                     schema=pa.schema([("key", pa.int64()), ("strings", pa.binary())]))
