@@ -108,3 +108,11 @@ def test_co_buyer_rank_matches_dense_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for s, i in idx.items():
         assert abs(got[s] - r[i]) < 1e-8
+
+
+def test_components_of_a_long_path(spark):
+    """Ids rise from both ends, so labels have to travel the whole way."""
+    order = [*range(0, 240, 2), *range(239, 0, -2)]
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    got = connected_components(edges).collect()
+    assert len(got) == 240 and {r["component"] for r in got} == {0}
