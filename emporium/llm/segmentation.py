@@ -24,128 +24,181 @@ from emporium.llm.common import TOKENIZER_DIR, record_batches
 from emporium.llm.likelihood import MARK, _model, score_weights
 
 _CHUNKS = re.compile(r" ?[^ \n]+| |\n")
-MOST_WORDS = 300_000     # lattices a worker keeps before it starts afresh
+MOST_WORDS = 300_000         # lattices a worker keeps before it starts afresh
+GROUP_LETTERS = 300_000    # of texts whose new words are added together
+_BASE = np.uint64(0x9E3779B97F4A7C15)   # odd, for hashes of runs of letters
 _caches: dict[str, "Lattices"] = {}
 
 
 class Lattices:
     """Edges of the lattices of all words met so far, as flat arrays.
 
-    An edge's key is its node's number plus the share of the node's probability up to and with
-    the edge, so a node number plus a uniform draw finds the edge to take by binary search.
+    Every letter of a word is a node, and so is every further byte of a letter that is spelt out.
+    The edges of a node stand together from ``first`` on. ``below`` is the share of the node's
+    probability up to and with an edge, so a uniform draw picks the first edge above it.
     """
 
     def __init__(self, file: str):
         model = _model(file)
         logs = np.log(np.maximum(score_weights(file), 1e-300))
-        self.piece, self.byte, self.shown = {}, {}, []
+        self.byte, self.shown, hashes = {}, [], {}
         for i in range(model.get_piece_size()):
             name = model.id_to_piece(i)
             if model.is_byte(i):
                 self.byte[int(name[3:5], 16)] = i
                 self.shown.append(bytes([int(name[3:5], 16)]))
-            else:
-                self.shown.append(name.replace(MARK, " ").encode())
-                if not (model.is_control(i) or model.is_unknown(i)):
-                    self.piece[name] = (i, float(logs[i]))
-        self.longest = max(map(len, self.piece))
+                continue
+            self.shown.append(name.replace(MARK, " ").encode())
+            if not (model.is_control(i) or model.is_unknown(i)):
+                value = 0
+                for letter in name:
+                    value = (value + ord(letter) + 1) * int(_BASE) % 2**64
+                hashes[value] = i
+                self.longest = max(getattr(self, "longest", 1), len(name))
+        self.hashes = np.array(sorted(hashes), np.uint64)
+        self.piece_of = np.array([hashes[h] for h in self.hashes.tolist()])
+        self.log_of = logs[self.piece_of]
+        self.likely = np.zeros(1 << 20, bool)      # by the leading 20 bits of a hash
+        self.likely[self.hashes >> np.uint64(44)] = True
         self.forget()
 
     def forget(self) -> None:
-        self.start, self.nodes = {}, 0
-        # key, share of the node's probability, piece, next node, own node
-        self.edges = [np.empty(1 << 16, kind) for kind in ("d", "d", "i4", "i8", "i8")]
-        self.used = 0
-
-    def add(self, word: str) -> int:
-        """Number of the first node of a word's lattice."""
-        text = (MARK + word[1:] if word[0] == " " else word)
-        lookup = text[0] + text[1:].replace(MARK, "\0")
-        n, first = len(text), self.nodes
-        onward = [0.0] * (n + 1)          # log weight of everything that can follow
-        choices = [None] * n
-        chains, chain_node = [], first + n
-        for i in range(n - 1, -1, -1):
-            found = [(edge[0], edge[1] + onward[j], first + j if j < n else -1)
-                     for j in range(i + 1, min(n, i + self.longest) + 1)
-                     if (edge := self.piece.get(lookup[i:j]))]
-            if lookup[i] not in self.piece:   # spelt out in bytes, one after the other
-                spelt = [self.byte[b] for b in text[i].encode("utf-8", "replace")]
-                after, links = (first + i + 1 if i + 1 < n else -1), []
-                for b in spelt[1:]:
-                    links.append((chain_node, b))
-                    chain_node += 1
-                for k, (node, b) in enumerate(links):
-                    chains.append((node, b, links[k + 1][0] if k + 1 < len(links) else after))
-                found.append((spelt[0], -20.0 * len(spelt) + onward[i + 1],
-                              links[0][0] if links else after))
-            top = max(f[1] for f in found)
-            onward[i] = top + math.log(sum([math.exp(f[1] - top) for f in found]))
-            choices[i] = [(piece, math.exp(w - onward[i]), after) for piece, w, after in found]
-        choices += [[(b, 1.0, after)] for _, b, after in chains]
-        columns = [], [], [], [], []
-        key, share, piece, following, own = columns
-        for node, found in enumerate(choices, first):
-            total = 0.0
-            for i, p, after in found:
-                total += p
-                key.append(node + total)
-                share.append(p)
-                piece.append(i)
-                following.append(after)
-                own.append(node)
-            key[-1] = node + 1.0
-        end = self.used + len(key)
-        if end > len(self.edges[0]):
-            self.edges = [np.concatenate([e, np.empty(max(len(e), len(key)), e.dtype)])
-                          for e in self.edges]
-        for edges, column in zip(self.edges, columns):
-            edges[self.used:end] = column
-        self.used = end
-        self.nodes = first + len(choices)
-        self.start[word] = first
-        return first
-
-    def nodes_of(self, text: str) -> np.ndarray:
+        self.start: dict[str, int] = {}
+        self.nodes = self.edges = 0
+        self.first = np.empty(0, np.int64)
+        self.below, self.share = np.empty(0), np.empty(0)
+        self.piece, self.following, self.own = (np.empty(0, kind) for kind in ("i4", "i8", "i8"))
+
+    def _append(self, used: int, **columns: tuple[np.ndarray, ...]) -> None:
+        """Write to the arrays' free ends, which double in size when they run out."""
+        for name, parts in columns.items():
+            held, end = getattr(self, name), used + sum(map(len, parts))
+            if end > len(held):
+                held = np.concatenate([held[:used], np.empty(2 * end - used, held.dtype)])
+                setattr(self, name, held)
+            np.concatenate(parts, out=held[used:end], casting="same_kind")
+
+    def _matches(self, letters: np.ndarray, left: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Places and table rows of all vocabulary pieces of one, two, three ... letters."""
+        found, starts, hashes = [], np.arange(len(letters)), np.uint64(0)
+        for length in range(1, min(self.longest, int(left.max())) + 1):
+            hashes = (hashes + letters[starts + length - 1]) * _BASE
+            likely = np.flatnonzero(self.likely[hashes >> np.uint64(44)])
+            row = np.minimum(np.searchsorted(self.hashes, hashes[likely]), len(self.hashes) - 1)
+            same = self.hashes[row] == hashes[likely]
+            found.append((starts[likely[same]], row[same]))
+            longer = left[starts] > length
+            starts, hashes = starts[longer], hashes[longer]
+        return found
+
+    def add(self, words: list[str]) -> None:
+        """Build the lattices of new words, all at once."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        signs = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+        n, ends = len(signs), np.cumsum(sizes)
+        left = np.repeat(ends, sizes) - np.arange(n)      # letters up to the end of the word
+        letters = signs.astype(np.uint64) + np.uint64(1)
+        letters[signs == ord(MARK)] = 1 << 21             # no letter: the sign itself is spelt out
+        opening = ends - sizes
+        letters[opening[signs[opening] == ord(" ")]] = ord(MARK) + 1
+
+        found = self._matches(letters, left)
+        unknown = np.ones(n, bool)
+        unknown[found[0][0]] = False
+        unknown = np.flatnonzero(unknown)
+        kinds, kind = np.unique(signs[unknown], return_inverse=True)
+        spelt = [[self.byte[b] for b in chr(sign).encode()] for sign in kinds.tolist()]
+        spelling = np.array([b + [0] * (4 - len(b)) for b in spelt], np.int64).reshape(-1, 4)
+        further = np.array([len(b) - 1 for b in spelt], np.int64)[kind]
+
+        node = self.nodes
+        after = np.where(left[unknown] == 1, -1, node + unknown + 1)
+        chain = node + n + np.cumsum(further) - further
+
+        # edges by letter, the longest first
+        degree = np.bincount(np.concatenate([unknown, *(places for places, _ in found)]), minlength=n)
+        first = np.cumsum(degree) - degree
+        at = np.repeat(np.arange(n), degree)
+        length, piece = np.ones(len(at), np.int64), np.empty(len(at), np.int64)
+        log, free = np.empty(len(at)), first.copy()
+        for size, (places, row) in reversed(list(enumerate(found, 1))):
+            slot = free[places]
+            free[places] += 1
+            length[slot], piece[slot], log[slot] = size, self.piece_of[row], self.log_of[row]
+        spelt_at = free[unknown]
+        piece[spelt_at], log[spelt_at] = spelling[kind, 0], -20.0 * (further + 1)
+        last = length == left[at]
+        following = np.where(last, -1, node + at + length)
+        following[spelt_at] = np.where(further > 0, chain, after)
+
+        # log weight of everything that can follow a letter, from the ends of all words backwards
+        onward = np.zeros(n + 1)
+        ahead = np.where(last, n, at + length)
+        by_left = np.argsort(left.astype(np.min_scalar_type(int(left.max())))[at], kind="stable")
+        for edges in np.split(by_left, np.flatnonzero(np.diff(left[at[by_left]])) + 1):
+            heads = np.flatnonzero(np.diff(at[edges], prepend=-1))
+            onward[at[edges[heads]]] = np.logaddexp.reduceat(log[edges] + onward[ahead[edges]], heads)
+        share = np.exp(log + onward[ahead] - onward[at])
+        below = share.copy()
+        for k in range(1, int(degree.max())):
+            edges = first[degree > k] + k
+            below[edges] += below[edges - 1]
+        below[first + degree - 1] = 1.0
+
+        # further bytes of letters that are spelt out: one edge each
+        letter = np.repeat(np.arange(len(unknown)), further)
+        k = np.arange(len(letter)) - np.repeat(np.cumsum(further) - further, further) + 1
+        links = node + n + np.arange(len(letter))
+        sure = np.ones(len(letter))
+        self._append(self.nodes, first=(self.edges + first, self.edges + len(at) + np.arange(len(k))))
+        self._append(
+            self.edges, below=(below, sure), share=(share, sure), piece=(piece, spelling[kind[letter], k]),
+            following=(following, np.where(k == further[letter], after[letter], links + 1)),
+            own=(node + at, links))
+        self.nodes += n + len(k)
+        self.edges += len(at) + len(k)
+        self.start.update(zip(words, (node + opening).tolist()))
+
+    def nodes_of(self, texts: list[str]) -> list[np.ndarray]:
+        """The first nodes of the words of each text; valid until the next call."""
         if len(self.start) > MOST_WORDS:
             self.forget()
-        known = self.start.get
-        return np.array([first if (first := known(word)) is not None else self.add(word)
-                         for word in _CHUNKS.findall(" " + text)], np.int64)
-
-    def arrays(self) -> list[np.ndarray]:
-        return [column[:self.used] for column in self.edges]
+        words = [_CHUNKS.findall(" " + text) for text in texts]
+        new = dict.fromkeys(word for found in words for word in found if word not in self.start)
+        if new:
+            self.add(list(new))
+        return [np.fromiter(map(self.start.__getitem__, found), np.int64, len(found))
+                for found in words]
 
 
 def _complete(lattices: Lattices, nodes: np.ndarray, draw) -> tuple[np.ndarray, np.ndarray]:
     """Draw edges from each node to the end of its word; returns edges and their word numbers."""
-    key, _, _, following, _ = lattices.arrays()
-    words, edges = [], []
+    words, edges = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     open_words = np.arange(len(nodes))
     while len(nodes):
-        # a draw of exactly zero would find the last edge of the node before
-        taken = np.searchsorted(key, nodes + (1 - draw(len(nodes))), "left")
+        taken, drawn = lattices.first[nodes], draw(len(nodes))
+        passed = np.flatnonzero(drawn >= lattices.below[taken])
+        while len(passed):
+            taken[passed] += 1
+            passed = passed[drawn[passed] >= lattices.below[taken[passed]]]
         words.append(open_words)
         edges.append(taken)
-        nodes = following[taken]
+        nodes = lattices.following[taken]
         more = nodes >= 0
         nodes, open_words = nodes[more], open_words[more]
-    if not words:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
     words, edges = np.concatenate(words), np.concatenate(edges)
     order = np.argsort(words, kind="stable")
     return edges[order], words[order]
 
 
-def sample_segmentations(lattices: Lattices, text: str, k: int, seed: int
+def sample_segmentations(lattices: Lattices, starts: np.ndarray, k: int, seed: int
                          ) -> Iterator[tuple[float, float, float, np.ndarray]]:
-    """Up to ``k`` different segmentations by falling noisy score.
+    """Up to ``k`` different segmentations of the words at ``starts`` by falling noisy score.
 
     Yields the log probability given the text, the noisy score, the probability of being among
     the ``k`` (given the bound of all that was not drawn) and the piece ids.
     """
-    starts = lattices.nodes_of(text)
-    _, share, piece, following, own = lattices.arrays()
+    share, piece, following = lattices.share, lattices.piece, lattices.following
     random = np.random.default_rng(seed & (2**64 - 1))
     draws, paths, regions = [], [], []
 
@@ -174,9 +227,11 @@ def sample_segmentations(lattices: Lattices, text: str, k: int, seed: int
     while len(paths) < k and regions:
         bound, parent, at, before, banned = heapq.heappop(regions)
         edges, words = paths[parent]
-        node = own[edges[at]]  # whose edges stand together
-        options = [e for e in range(*np.searchsorted(own, [node, node + 1]).tolist())
-                   if e not in banned]
+        node = lattices.own[edges[at]]
+        begin = end = int(lattices.first[node])
+        while lattices.below[end] < 1:
+            end += 1
+        options = [e for e in range(begin, end + 1) if e not in banned]
         weights = share[options]
         edge = options[int(random.choice(len(options), p=weights / weights.sum()))]
         word = int(words[at])
@@ -215,10 +270,23 @@ def encode_samples(docs: DataFrame, k: int = 2, seed: int = 0, file: str | None
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattices = _lattices(file)
 
-        def rows():
+        def groups():
+            held, letters = [], 0
             for batch in batches:
-                for doc_id, text, row_seed in zip(*[c.to_pylist() for c in batch.columns]):
-                    drawn = sample_segmentations(lattices, text or "", k, row_seed)
+                for row in zip(*[c.to_pylist() for c in batch.columns]):
+                    held.append(row)
+                    letters += len(row[1] or "")
+                    if letters > GROUP_LETTERS:
+                        yield held
+                        held, letters = [], 0
+            if held:
+                yield held
+
+        def rows():
+            for held in groups():
+                starts = lattices.nodes_of([text or "" for _, text, _ in held])
+                for (doc_id, _, row_seed), nodes in zip(held, starts):
+                    drawn = sample_segmentations(lattices, nodes, k, row_seed)
                     for sample, (log_p, noisy, included, ids) in enumerate(drawn, 1):
                         yield (doc_id, sample, len(ids), log_p, noisy, included,
                                ids.astype("<u4").tobytes())
