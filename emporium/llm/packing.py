@@ -11,7 +11,6 @@ from __future__ import annotations
 import json
 import os
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm.common import TOKENIZER_DIR, WordCache, record_batches, written
+from emporium.llm.common import TOKENIZER_DIR, record_batches, written
 
 # How byte-level BPE cuts a text before merging.
 PRETOKENS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -42,36 +41,33 @@ def _byte_letters() -> dict[str, int]:
 
 
 class ByteBpe:
-    """Token ids of a byte-level BPE vocabulary, remembered per pre-token.
-
-    The ids equal those of the ``tokenizers`` library for the same file. Merging only distinct
-    pre-tokens is several times faster than encoding whole texts.
-    """
+    """Token ids of a byte-level BPE vocabulary, equal to those of the ``tokenizers`` library."""
 
     def __init__(self, file: str):
         import tiktoken
         with open(file, encoding="utf-8") as f:
             spec = json.load(f)
-        special = {t["content"]: t["id"] for t in spec.get("added_tokens", ())}
+        self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", ())}
         letters = _byte_letters()
         ranks = {bytes(letters[c] for c in token): i
-                 for token, i in spec["model"]["vocab"].items() if token not in special}
-        bpe = tiktoken.Encoding(os.path.basename(file), pat_str=r"(?s).+", mergeable_ranks=ranks,
-                                special_tokens={})
-        self.cut = regex.compile(PRETOKENS).findall
-        self.special = special
-        self.split = regex.compile("(" + "|".join(map(regex.escape, special)) + ")").split
-        self.ids = WordCache(lambda part: array("I", bpe.encode_ordinary(part)).tobytes(), 800_000)
-
-    def _plain(self, text: str) -> bytes:
-        return b"".join(map(self.ids.__getitem__, self.cut(text)))
+                 for token, i in spec["model"]["vocab"].items() if token not in self.special}
+        self.text, self.part = (
+            tiktoken.Encoding(os.path.basename(file), pat_str=pattern, mergeable_ranks=ranks,
+                              special_tokens=self.special) for pattern in (PRETOKENS, r"(?s).+"))
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as packed 32-bit integers."""
-        if not any(map(text.__contains__, self.special)):
-            return self._plain(text)
-        return b"".join(np.uint32(self.special[part]).tobytes() if part in self.special
-                        else self._plain(part) for part in self.split(text))
+        try:
+            return self.text.encode_to_numpy(text, allowed_special="all").tobytes()
+        except ValueError:  # a very long run of white space is too much for the library's pattern
+            return b"".join(self._cut_first(text))
+
+    def _cut_first(self, text: str) -> Iterator[bytes]:
+        parts = regex.split("(" + "|".join(map(regex.escape, self.special)) + ")", text) if (
+            self.special) else [text]
+        for part in parts:
+            for token in [part] if part in self.special else regex.findall(PRETOKENS, part):
+                yield self.part.encode_to_numpy(token, allowed_special="all").tobytes()
 
 
 def tokenizer(file: str) -> ByteBpe:
