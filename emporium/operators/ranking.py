@@ -5,12 +5,11 @@ every row. ``global_rank`` computes the same numbers without that bottleneck:
 
 1. Count rows per distinct score (a map-side combined aggregate, so a score
    shared by a third of all rows is one partial row per map task).
-2. Cut the distinct scores into ranges with ``percentile_approx`` and give
-   each range a bucket number, best range first. Equal scores always share a
-   bucket, so the split is exact whatever the cut points are.
-3. Within each bucket, a windowed running sum over the distinct scores gives
-   the rows strictly better inside the bucket; the rows in better buckets are
-   added from per-bucket totals (one small number per bucket).
+2. Range-partition the distinct scores, best range first, and number the
+   ranges. Each distinct score is one row, so equal scores share a range.
+3. Within each range, a windowed running sum over the distinct scores gives
+   the rows strictly better inside it; the rows in better ranges come from a
+   table of one row per range.
 4. Join the rank of each distinct score back to the rows.
 
 Null scores rank after all others, tied with each other.
@@ -18,18 +17,10 @@ Null scores rank after all others, tied with each other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _bucket_expr(value: Column, cuts: list) -> Column:
-    # Number of cut points at or below the value: 0 for the smallest range.
-    expr = F.lit(0)
-    for c in cuts:
-        expr = expr + F.when(value >= F.lit(c), 1).otherwise(0)
-    return expr
-
-
 def global_rank(df: DataFrame, order_col: str, rank_col: str, descending: bool = True,
                 buckets: int | None = None) -> DataFrame:
     """Add ``rank_col``: 1 + the number of rows strictly before this row's value.
@@ -43,34 +34,18 @@ def global_rank(df: DataFrame, order_col: str, rank_col: str, descending: bool =
     # Map to an ascending key: a smaller key is a better row.
     keyed = df.withColumn(key, -value if descending else value)
 
-    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
-    non_null = counts.where(F.col(key).isNotNull())
-
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    cuts: list = []
-    if probs:
-        row = non_null.agg(F.percentile_approx(key, probs, 10000).alias("c")).first()
-        if row is not None and row["c"] is not None:
-            cuts = sorted(set(row["c"]))
-    null_bucket = len(cuts) + 1
-
-    bucketed = counts.withColumn(
-        "_bucket",
-        F.when(F.col(key).isNull(), F.lit(null_bucket)).otherwise(_bucket_expr(F.col(key), cuts)))
-    totals = {r["_bucket"]: r["_rows"] for r in
-              bucketed.groupBy("_bucket").agg(F.sum("_n").alias("_rows")).collect()}
-    offsets, running = [], 0
-    for b in range(null_bucket + 1):
-        offsets.append(running)
-        running += int(totals.get(b, 0))
+    counts = (keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+              .repartitionByRange(n_buckets, F.asc_nulls_last(key))
+              .withColumn("_bucket", F.spark_partition_id()).checkpoint(eager=True))
+    offsets, before = [], 0
+    for bucket, rows in sorted(counts.groupBy("_bucket").agg(F.sum("_n")).collect()):
+        offsets.append((bucket, before))
+        before += rows
 
     w = (Window.partitionBy("_bucket").orderBy(F.asc_nulls_last(key))
          .rowsBetween(Window.unboundedPreceding, -1))
-    ranks = bucketed.select(
-        key,
-        (F.lit(1)
-         + F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("_bucket") + 1)
-         + F.coalesce(F.sum("_n").over(w), F.lit(0))).cast("long").alias(rank_col))
+    ranks = counts.join(spark.createDataFrame(offsets, "_bucket int, _before long"), "_bucket").select(
+        key, (1 + F.col("_before") + F.coalesce(F.sum("_n").over(w), F.lit(0))).cast("long").alias(rank_col))
 
     joined = keyed.join(ranks, keyed[key].eqNullSafe(ranks[key]), "left")
     return joined.drop(ranks[key]).drop(key)

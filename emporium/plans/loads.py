@@ -7,9 +7,10 @@ null-key rows always enter under a unique key and fail the load under a
 primary key). The build runs the nine loads and then writes the fact table;
 the full run adds the customer ranking and the rolling spend report.
 
-Every step writes under a step tag, so a run that stopped part way can be
-started again: completed steps are skipped and an unfinished write is
-invisible (see ``emporium.sources.warehouse``).
+Every step writes under a tag made of its name and its input files, so a run
+that stopped part way can be started again: completed steps are skipped and an
+unfinished write is invisible (see ``emporium.sources.warehouse``). Newer
+extracts have other tags: their new keys are added and the fact is rewritten.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from emporium.plans.facts import order_item_facts
 from emporium.plans.spend import rolling_quarters
 from emporium.session import fresh_location
 from emporium.sources import specs
-from emporium.sources.extracts import read_extract
+from emporium.sources.extracts import extract_path, read_csv, read_extract
+from emporium.sources.files import Files
 from emporium.sources.specs import TableSpec
 from emporium.sources.warehouse import Warehouse
 
@@ -41,40 +43,48 @@ def new_warehouse(spark: SparkSession, label: str = "warehouse") -> Warehouse:
 
 
 def load_extract(warehouse: Warehouse, extracts_dir: str, spec: TableSpec,
-                 tag: str | None = None) -> DataFrame:
-    """Load one extract into its keyed table and return the stored table."""
-    batch = read_extract(warehouse.spark, extracts_dir, spec)
-    warehouse.insert_or_ignore(spec, batch, tag=tag)
+                 file_format: str = "parquet") -> DataFrame:
+    """Load one extract into its keyed table and return the stored table.
+
+    ``file_format`` is ``parquet`` or ``csv``. The same files are loaded only once.
+    """
+    spark, path = warehouse.spark, extract_path(extracts_dir, spec.extract, file_format)
+    batch = (read_csv(spark, path, spec) if file_format == "csv"
+             else read_extract(spark, extracts_dir, spec))
+    warehouse.insert_or_ignore(spec, batch, tag=f"load_{Files(spark).stamp(path)}")
     return warehouse.read(spec.name)
 
 
-def build_facts(warehouse: Warehouse, tag: str | None = None) -> DataFrame:
-    """Write the fact table from the stored items and orders."""
+def build_facts(warehouse: Warehouse) -> DataFrame:
+    """Write the fact table from the stored items and orders, unless it is up to date."""
+    tag = f"facts_{warehouse.version(specs.ORDER_ITEMS.name, specs.ORDERS.name)}"
     facts = order_item_facts(warehouse.read(specs.ORDER_ITEMS.name),
                              warehouse.read(specs.ORDERS.name))
     warehouse.overwrite(FACT_TABLE, facts, tag=tag)
     return warehouse.read(FACT_TABLE)
 
 
-def build_warehouse(warehouse: Warehouse, extracts_dir: str) -> Warehouse:
+def build_warehouse(warehouse: Warehouse, extracts_dir: str,
+                    file_format: str = "parquet") -> Warehouse:
     """Load all nine extracts (orders included), then write the fact table."""
     for spec in specs.ALL_SPECS:
-        load_extract(warehouse, extracts_dir, spec, tag=f"load_{spec.name}")
-    build_facts(warehouse, tag="facts")
+        load_extract(warehouse, extracts_dir, spec, file_format)
+    build_facts(warehouse)
     return warehouse
 
 
 def run_warehouse(warehouse: Warehouse, extracts_dir: str,
-                  as_of: str | dt.date | None = DEFAULT_AS_OF) -> Warehouse:
+                  as_of: str | dt.date | None = DEFAULT_AS_OF,
+                  file_format: str = "parquet") -> Warehouse:
     """Build the warehouse, then materialise the ranking and the rolling report.
 
     The reports are written only when absent, so a repeated run leaves them
     as they are. Steps run in order: loads, fact, ranking, rolling report.
     """
-    build_warehouse(warehouse, extracts_dir)
+    build_warehouse(warehouse, extracts_dir, file_format)
     facts = warehouse.read(FACT_TABLE)
-    warehouse.create_as_if_absent(RANKING_TABLE, most_valuable_customers(facts, as_of))
-    warehouse.create_as_if_absent(ROLLING_TABLE, rolling_quarters(facts))
+    warehouse.create_as_if_absent(RANKING_TABLE, lambda: most_valuable_customers(facts, as_of))
+    warehouse.create_as_if_absent(ROLLING_TABLE, lambda: rolling_quarters(facts))
     return warehouse
 
 
@@ -127,7 +137,7 @@ def ranking_report_job(spark: SparkSession, extracts_dir: str,
     load_extract(wh, extracts_dir, specs.ORDER_ITEMS)
     load_extract(wh, extracts_dir, specs.ORDERS)
     facts = build_facts(wh)
-    wh.create_as_if_absent(RANKING_TABLE, most_valuable_customers(facts, as_of))
+    wh.create_as_if_absent(RANKING_TABLE, lambda: most_valuable_customers(facts, as_of))
     return wh.read(RANKING_TABLE).orderBy("customer_rating", "customer_id")
 
 
@@ -137,7 +147,7 @@ def rolling_report_job(spark: SparkSession, extracts_dir: str) -> DataFrame:
     load_extract(wh, extracts_dir, specs.ORDER_ITEMS)
     load_extract(wh, extracts_dir, specs.ORDERS)
     facts = build_facts(wh)
-    wh.create_as_if_absent(ROLLING_TABLE, rolling_quarters(facts))
+    wh.create_as_if_absent(ROLLING_TABLE, lambda: rolling_quarters(facts))
     return wh.read(ROLLING_TABLE).orderBy(F.asc_nulls_last("customer_id"),
                                           F.asc_nulls_last("month"))
 

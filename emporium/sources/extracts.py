@@ -21,9 +21,9 @@ from emporium.sources.specs import TableSpec
 POS = "_pos"
 
 
-def extract_path(extracts_dir: str, extract: str) -> str:
+def extract_path(extracts_dir: str, extract: str, file_format: str = "parquet") -> str:
     """Location of one table's extract inside an extracts folder."""
-    return os.path.join(extracts_dir, f"{extract}.parquet")
+    return os.path.join(extracts_dir, f"{extract}.{file_format}")
 
 
 def read_raw(spark: SparkSession, extracts_dir: str, extract: str) -> DataFrame:

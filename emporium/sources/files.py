@@ -6,6 +6,8 @@ stores), unlike Python's ``os.path``.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -33,3 +35,12 @@ class Files:
         if not fs.exists(p):
             return []
         return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+    def stamp(self, path: str) -> str:
+        """A short digest of a file's or folder's files: their paths, sizes and times of change."""
+        fs, p = self._fs(path)
+        files, found = fs.listFiles(p, True), []
+        while files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+        return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:16]

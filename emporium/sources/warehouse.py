@@ -14,8 +14,10 @@ time per table.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +66,11 @@ class Warehouse:
         """True when the table has a completed write."""
         return bool(self._live_segments(name))
 
+    def version(self, *names: str) -> str:
+        """A short digest that changes with every write to one of the tables."""
+        segments = [f"{name}/{s}" for name in names for s in self._live_segments(name)]
+        return hashlib.sha256("\n".join(segments).encode()).hexdigest()[:16]
+
     def read(self, name: str) -> DataFrame:
         segs = self._live_segments(name)
         if not segs:
@@ -96,11 +103,14 @@ class Warehouse:
         if not self._has_tag(name, tag):
             self._write(name, df, "add", tag)
 
-    def create_as_if_absent(self, name: str, df: DataFrame) -> bool:
-        """Materialise ``df`` unless the table exists; returns whether it wrote."""
+    def create_as_if_absent(self, name: str, report: Callable[[], DataFrame]) -> bool:
+        """Materialise ``report()`` unless the table exists; returns whether it wrote.
+
+        ``report`` is not called when the table exists, so none of its jobs run again.
+        """
         if self.exists(name):
             return False
-        self._write(name, df, "base", "report")
+        self._write(name, report(), "base", "report")
         return True
 
     def insert_or_ignore(self, spec: TableSpec, batch: DataFrame, order: str = POS,

@@ -36,6 +36,15 @@ def test_global_rank_ascending_with_one_dominant_value(spark):
     assert got == expected
 
 
+def test_global_rank_over_many_ranges(spark):
+    rows = [(i, None if i % 50 == 0 else float(i * 7919 % 5500)) for i in range(8000)]
+    df = spark.createDataFrame(rows, "id long, score double")
+    expected = {r["id"]: r["r"] for r in df.select(
+        "id", F.rank().over(Window.orderBy(F.desc_nulls_last("score"))).alias("r")).collect()}
+    got = {r["id"]: r["rank"] for r in global_rank(df, "score", "rank", buckets=300).collect()}
+    assert got == expected
+
+
 def test_keep_first_and_last_follow_position(spark):
     rows = [("k", "a", 3), ("k", "b", 1), ("k", "c", 2), (None, "n1", 0), (None, "n2", 4)]
     df = spark.createDataFrame(rows, "k string, v string, p long")
