@@ -230,8 +230,10 @@ def pseudonymise(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
                         lambda match: pseudonym(match, key))
     joined = F.array_join(F.flatten(F.zip_with(
         parts, found, lambda part, match: F.array(part, F.coalesce(match, F.lit(""))))), "")
-    # most texts hold no digit and no address: they skip the long pattern
-    return docs.withColumn(column, F.when(text.rlike("[0-9]{2}|@"), joined).otherwise(text))
+    # every kind holds two digits in a row, an @ or, as 8.8.8.8 does, digits around a point;
+    # texts without any of these skip the long pattern
+    return docs.withColumn(column, F.when(
+        text.rlike(r"[0-9]{2}|@|[0-9]\.[0-9]"), joined).otherwise(text))
 
 
 def session_key(spark: SparkSession) -> str:
