@@ -24,6 +24,17 @@ EQUAL_SPELLINGS = (
     ("modelled", "modeled"), ("programme", "program"), ("analyse", "analyze"),
 )
 
+# Words that follow "copyright" in a sentence of a licence, not in a line that names an owner.
+SENTENCE_WORDS = (
+    "notices?|holders?|owners?|licen[sc]es?|laws?|statements?|interests?|rights?|protection|treaty|"
+    "treaties|act|status|disclaimers?|permissions?|information|infringement|ownership|claims?|"
+    "and|or|if|in|on|of|to|for|by the|is|are|as|that|which|the|this|these|those|under|with|may|shall|"
+    "will|can|doctrines?|exceptions?|material|works?|years?|lines?|like|also|date|patents?|trademarks?|assignments?")
+OWNER_LINE = (
+    r"(?m)^[^\p{L}\p{N}\n]*(?:(?:\(c\)[ \t]*|portions[ \t]+(?:are[ \t]+)?)?copyright"
+    r"(?:\s*(?:\(c\)|©|[0-9<\[{])|[^\p{L}\p{N}\n]+(?!(?:" + SENTENCE_WORDS + r")(?![\p{L}\p{N}]))[\p{L}\p{N}])"
+    r"|\(c\)\s*[0-9<\[{]|©|all rights reserved).*$")
+
 
 def canonical(text: Column) -> Column:
     """The text with everything removed that may differ between copies of one licence.
@@ -31,9 +42,7 @@ def canonical(text: Column) -> Column:
     The order of the steps matters: copyright lines need their line breaks and signs.
     """
     lowered = F.lower(F.coalesce(text.cast("string"), F.lit("")))
-    kept = F.regexp_replace(
-        lowered, r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\s*(?:\(c\)|©|[0-9<\[{])|\(c\)\s*[0-9<\[{]|©"
-                 r"|all rights reserved).*$", " ")
+    kept = F.regexp_replace(lowered, OWNER_LINE, " ")
     words = F.concat(F.lit(" "), F.regexp_replace(kept, r"[^\p{L}\p{N}]+", "  "), F.lit(" "))
     for spelling, common in EQUAL_SPELLINGS:
         words = F.replace(words, F.lit(f" {spelling} ".replace(" ", "  ")[1:-1]), F.lit(f" {common} "))
