@@ -20,11 +20,14 @@ from emporium.llm.common import TOKENIZER_DIR, WordCache, record_batches, writte
 
 SYMBOLS = b"#*$%&|<>"
 MEASURES = ("chars_per_token", "tokens_per_word", "token_entropy", "byte_share")
+POINTS = [(2 * i + 1) / 30 for i in range(15)]  # evenly spread ranks that stand for a source
+LEAST_TEXTS = 50  # distinct texts that a length class needs for a band of its own
 
 _MEASURED = pa.schema([
     ("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_words", pa.int64()),
     ("word_chars", pa.int64()), ("n_symbols", pa.int64()), ("n_dup_lines", pa.int64()),
-    ("n_repeat_words", pa.int64()), ("band", pa.string()), ("length_class", pa.int32()),
+    ("n_repeat_words", pa.int64()), ("source", pa.string()), ("script", pa.string()),
+    ("band", pa.string()), ("length_class", pa.int32()),
     *[(name, pa.float64()) for name in MEASURES]])
 _MULTIPLIERS = (np.random.default_rng(8).integers(1, 2**63, 8).astype(np.uint64) << np.uint64(1)
                 ) | np.uint64(1)
@@ -95,16 +98,18 @@ def _measure(model_file: str):
 
         def rows():
             for batch in batches:
-                for doc_id, text, lang, text_hash in zip(*[c.to_pylist() for c in batch.columns]):
+                for doc_id, text, lang, source, text_hash in zip(
+                        *[c.to_pylist() for c in batch.columns]):
                     text = text or ""
                     data = text.encode("utf-8", "replace")
                     words = data.split()
                     joined = b"".join(words)
                     n, chars = len(words), len(joined.decode())
+                    script = "script " + script_of(text)
                     base = (doc_id, text_hash, n, chars,
                             len(joined) - len(joined.translate(None, SYMBOLS)),
-                            repeated_lines(data), repeated_window_words(words))
-                    band = lang or "script " + script_of(text)
+                            repeated_lines(data), repeated_window_words(words), source, script)
+                    band = lang or script
                     ids = np.sort(np.frombuffer(b"".join(map(pieces.__getitem__, words)), "<u4"))
                     tokens = len(ids)
                     if not tokens:
@@ -124,12 +129,15 @@ def _measure(model_file: str):
 def measure(docs: DataFrame, model_file: str) -> DataFrame:
     """One row per document with its word counts and tokenizer measures (one pass, no shuffle)."""
     lang = F.lower(F.trim("lang")) if "lang" in docs.columns else F.lit(None).cast("string")
-    narrow = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), lang,
+    source = F.col("source") if "source" in docs.columns else F.lit(None)
+    narrow = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), lang.alias("lang"),
+                         source.cast("string").alias("source"),
                          F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
     return narrow.mapInArrow(
         _measure(model_file),
         "doc_id long, text_hash long, n_words long, word_chars long, n_symbols long, "
-        "n_dup_lines long, n_repeat_words long, band string, length_class int, "
+        "n_dup_lines long, n_repeat_words long, source string, script string, band string, "
+        "length_class int, "
         + ", ".join(f"{name} double" for name in MEASURES))
 
 
@@ -137,29 +145,47 @@ def judge(measured: DataFrame, width: float = 4.0, slack: float = 0.03) -> DataF
     """Add ``base_failed`` and ``kept`` to measured documents.
 
     A band reaches ``width`` robust standard deviations (at least the share ``slack`` of the
-    median) around the median of a measure, per language or script and power-of-two length
-    class, over all documents that pass the word rules. Too many pieces per word, too few
-    characters per piece, an entropy too low or a byte share too high rejects a document.
+    median) from the median of a measure towards its bad side, per language or script and
+    power-of-two length class, over all documents that pass the word rules. The deviation is
+    taken from the good side of the median, where junk does not widen it. Each distinct text
+    counts once and each source as much as any other. Where a class holds few texts, the band of
+    the whole language counts, and that of the script where the language holds few. Too many
+    pieces per word, too few characters per piece, an entropy too low or a byte share too high
+    rejects a document.
     """
     base_failed = (F.col("n_words") < 20) | (
         100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     measured = measured.withColumn("base_failed", base_failed)
-    keys = ["band", "length_class"]
-    quantiles = measured.where(~F.col("base_failed")).groupBy(*keys).agg(*[
-        F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"q_{name}")
-        for name in MEASURES])
+    levels = [F.concat_ws("/", F.lit("class"), "band", "length_class"),
+              F.concat_ws("/", F.lit("language"), "band"), F.concat_ws("/", F.lit("all"), "script")]
+    texts = measured.where(~F.col("base_failed")).groupBy("text_hash", "source", "band", "script").agg(
+        F.first("length_class").alias("length_class"), *[F.first(name).alias(name) for name in MEASURES])
+    sources = texts.select("source", *MEASURES, F.explode(F.array(*levels)).alias("level")).groupBy(
+        "level", "source").agg(F.count("*").alias("n"), *[
+            F.percentile_approx(name, POINTS, 1000).alias(name) for name in MEASURES])
+    points = sources.select("level", F.posexplode(F.arrays_zip(*MEASURES)).alias("at", "point"),
+                            F.when(F.col("at") == 0, F.col("n")).alias("n"))
     # one row per language and power of two: a few hundred rows whatever the number of documents
-    judged = measured.join(quantiles, keys, "left")
+    bands = points.groupBy("level").agg(F.sum("n").alias("n"), F.struct(*[
+        F.percentile_approx(f"point.{name}", [0.25, 0.5, 0.75], 1000).alias(name)
+        for name in MEASURES]).alias("q"))
+    judged = measured
+    for i, level in enumerate(levels):
+        judged = judged.withColumn(f"level_{i}", level).join(
+            F.broadcast(bands.toDF(f"level_{i}", f"n_{i}", f"q_{i}")), f"level_{i}", "left")
+    enough = [F.when(F.col(f"n_{i}") >= LEAST_TEXTS, F.col(f"q_{i}")) for i in range(len(levels))]
+    judged = judged.withColumn("q", F.coalesce(*enough, F.col(f"q_{len(levels) - 1}")))
 
     def beyond(name: str, side: int):
-        q = F.col(f"q_{name}")
-        spread = F.greatest(width * (q[2] - q[0]) / 1.349, slack * q[1])
+        q = F.col(f"q.{name}")
+        good = q[1] - q[0] if side > 0 else q[2] - q[1]
+        spread = F.greatest(width * good / 0.6745, slack * q[1])
         return F.coalesce(side * (F.col(name) - q[1]) > spread + 1e-9, F.lit(False))
 
     odd = (beyond("chars_per_token", -1) | beyond("tokens_per_word", 1)
            | beyond("token_entropy", -1) | beyond("byte_share", 1))
     return judged.withColumn("kept", ~F.col("base_failed") & ~odd).drop(
-        *[f"q_{name}" for name in MEASURES])
+        "q", *[f"{c}_{i}" for c in ("level", "n", "q") for i in range(len(levels))])
 
 
 def judged_documents(docs: DataFrame, model_file: str | None = None) -> DataFrame:
