@@ -200,7 +200,7 @@ def score_documents(docs: DataFrame, held_out: Column, file: str | None = None)
     sizes = rows.groupBy("lang").agg(
         F.sum(F.octet_length("text")).alias("bytes"), F.count("*").alias("docs"),
         F.count_if(~F.col("held_out")).alias("train"))
-    total = sizes.agg(F.sum("bytes"), F.sum("docs")).first()
+    total = sizes.agg(F.sum("bytes"), F.sum("docs"), F.sum("train")).first()
     # at most a hundred languages pass
     large = sizes.where(F.col("docs") * 100 >= (total[1] or 0)).orderBy("lang").collect()
     blocks = max(1, math.ceil((total[0] or 0) / BLOCK_BYTES))
@@ -226,7 +226,7 @@ def score_documents(docs: DataFrame, held_out: Column, file: str | None = None)
     trained = {row["lang"]: row["train"] for row in large}
     totals = {"n": [sums[f"n_{name}"] or 0 for name in names],
               "v": [sums[f"v_{name}"] for name in names], "all_v": sums["all_v"],
-              "docs": [*trained.values(), 0]}
+              "docs": [*trained.values(), (total[2] or 0) - sum(trained.values())]}
 
     used = words.where((together > 0) & (F.col("word") != END)).select(
         "word", together.cast("double")).mapInArrow(_piece_counts(file), "piece long, n double")
