@@ -10,7 +10,8 @@ the full run adds the customer ranking and the rolling spend report.
 Every step writes under a tag made of its name and its input files, so a run
 that stopped part way can be started again: completed steps are skipped and an
 unfinished write is invisible (see ``emporium.sources.warehouse``). Newer
-extracts have other tags: their new keys are added and the fact is rewritten.
+extracts have other tags: their new keys are added, and the fact and both
+reports are rewritten.
 """
 
 from __future__ import annotations
@@ -78,13 +79,16 @@ def run_warehouse(warehouse: Warehouse, extracts_dir: str,
                   file_format: str = "parquet") -> Warehouse:
     """Build the warehouse, then materialise the ranking and the rolling report.
 
-    The reports are written only when absent, so a repeated run leaves them
-    as they are. Steps run in order: loads, fact, ranking, rolling report.
+    Each report records the fact it was made from (the ranking its date too)
+    and is replaced when that has changed. Steps run in order: loads, fact,
+    ranking, rolling report.
     """
     build_warehouse(warehouse, extracts_dir, file_format)
     facts = warehouse.read(FACT_TABLE)
-    warehouse.create_as_if_absent(RANKING_TABLE, lambda: most_valuable_customers(facts, as_of))
-    warehouse.create_as_if_absent(ROLLING_TABLE, lambda: rolling_quarters(facts))
+    version = f"of_{warehouse.version(FACT_TABLE)}"
+    day = str(as_of or warehouse.spark.range(1).select(F.current_date()).first()[0]).replace("-", "")
+    warehouse.refresh(RANKING_TABLE, f"{version}_{day}", lambda: most_valuable_customers(facts, as_of))
+    warehouse.refresh(ROLLING_TABLE, version, lambda: rolling_quarters(facts))
     return warehouse
 
 

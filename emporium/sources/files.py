@@ -36,6 +36,11 @@ class Files:
             return []
         return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
+    def mark(self, path: str) -> None:
+        """Create an empty file, which is there for every reader at once."""
+        fs, p = self._fs(path)
+        fs.create(p, False).close()
+
     def stamp(self, path: str) -> str:
         """A short digest of a file's or folder's files: their paths, sizes and times of change."""
         fs, p = self._fs(path)

@@ -6,7 +6,8 @@ committed segments from the newest ``base`` segment onward; ``add`` segments
 append. A write that did not complete has no ``_SUCCESS`` and is ignored, so a
 reader never sees a partly written table. Segments may carry a step tag: a
 tagged write that already committed is skipped, which makes each warehouse
-step safe to repeat after a stop.
+step safe to repeat after a stop. Segments written together name a marker file
+that is made once all of them are complete; until then none of them counts.
 
 Like the single connection it replaces, a warehouse expects one writer at a
 time per table.
@@ -44,7 +45,13 @@ class Warehouse:
     def _committed(self, name: str) -> list[str]:
         table_dir = self._table_dir(name)
         return [s for s in self._files.subdirs(table_dir)
-                if s.startswith("seg-") and self._files.exists(f"{table_dir}/{s}/_SUCCESS")]
+                if s.startswith("seg-") and self._files.exists(f"{table_dir}/{s}/_SUCCESS")
+                and self._marked(s)]
+
+    def _marked(self, segment: str) -> bool:
+        """False for a segment whose companions were not all written."""
+        _, together, number = segment.partition("-together_")
+        return not together or self._files.exists(f"{self.root}/_together/{number}")
 
     def _live_segments(self, name: str) -> list[str]:
         segs = self._committed(name)
@@ -103,6 +110,29 @@ class Warehouse:
         if not self._has_tag(name, tag):
             self._write(name, df, "add", tag)
 
+    def replace_together(self, tables: dict[str, DataFrame]) -> None:
+        """Replace several tables so that readers see all the new ones or all the old ones."""
+        number = uuid.uuid4().hex
+        for name, df in tables.items():
+            self._write(name, df, "base", f"together_{number}")
+        self._files.mark(f"{self.root}/_together/{number}")
+
+    def refresh(self, name: str, version: str, report: Callable[[], DataFrame]) -> bool:
+        """Replace a report unless it was made from ``version``; returns whether it wrote.
+
+        ``report`` is not called when the stored report is of that version.
+        """
+        if any(s.endswith(f"-{version}") for s in self._live_segments(name)):
+            return False
+        self._write(name, report(), "base", version)
+        return True
+
+    def superseded(self, name: str) -> list[str]:
+        """Folders of the table that no reader uses any more; they stay until their owner deletes them."""
+        live = set(self._live_segments(name))
+        return [f"{self._table_dir(name)}/{s}" for s in self._files.subdirs(self._table_dir(name))
+                if s not in live]
+
     def create_as_if_absent(self, name: str, report: Callable[[], DataFrame]) -> bool:
         """Materialise ``report()`` unless the table exists; returns whether it wrote.
 

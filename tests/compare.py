@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 
 EXTRACTS = ("customers", "shop_orders", "order_items", "order_payments", "order_reviews",
-            "products", "sellers", "geolocation", "category_translation")
+            "products", "sellers", "geolocation", "category_translation", "site_visits")
 
 
 def duck_rows(folder: Path | str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -49,3 +49,20 @@ def test_csv_extracts_give_the_same_tables(spark, data_root):
     b = loads.build_warehouse(loads.new_warehouse(spark, "from-parquet"), folder)
     for name in loads.BUILD_TABLES:
         assert rows_of(a.read(name)) == rows_of(b.read(name)), name
+
+
+def test_reports_follow_the_facts(spark, data_root):
+    wh = loads.new_warehouse(spark, "refreshed")
+    reports = (loads.RANKING_TABLE, loads.ROLLING_TABLE)
+    loads.run_warehouse(wh, str(data_root / "sf0.001"))
+    loads.run_warehouse(wh, str(data_root / "odd"))
+    facts = wh.read(loads.FACT_TABLE)
+    assert facts.count() == wh.read(specs.ORDER_ITEMS.name).count()
+    expected = (loads.most_valuable_customers(facts, loads.DEFAULT_AS_OF), loads.rolling_quarters(facts))
+    for name, report in zip(reports, expected):
+        assert rows_of(wh.read(name)) == rows_of(report), name
+    versions = [wh.version(name) for name in reports]
+    loads.run_warehouse(wh, str(data_root / "odd"))
+    assert [wh.version(name) for name in reports] == versions       # nothing changed, nothing written
+    loads.run_warehouse(wh, str(data_root / "odd"), as_of="2023-01-01")
+    assert wh.version(reports[0]) != versions[0] and wh.version(reports[1]) == versions[1]
