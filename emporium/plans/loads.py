@@ -56,6 +56,12 @@ def load_extract(warehouse: Warehouse, extracts_dir: str, spec: TableSpec,
     return warehouse.read(spec.name)
 
 
+def added_rows(warehouse: Warehouse, extracts_dir: str, spec: TableSpec) -> DataFrame:
+    """The rows that loading this very extract has added to its table."""
+    path = extract_path(extracts_dir, spec.extract)
+    return warehouse.read_tagged(spec.name, f"load_{Files(warehouse.spark).stamp(path)}")
+
+
 def build_facts(warehouse: Warehouse) -> DataFrame:
     """Write the fact table from the stored items and orders, unless it is up to date."""
     tag = f"facts_{warehouse.version(specs.ORDER_ITEMS.name, specs.ORDERS.name)}"
