@@ -112,9 +112,16 @@ class Warehouse:
 
     def replace_together(self, tables: dict[str, DataFrame]) -> None:
         """Replace several tables so that readers see all the new ones or all the old ones."""
+        self._write_together(tables, lambda name: "base")
+
+    def append_together(self, tables: dict[str, DataFrame]) -> None:
+        """Append to several tables (made if absent) so that readers see all the rows or none."""
+        self._write_together(tables, lambda name: "add" if self.exists(name) else "base")
+
+    def _write_together(self, tables: dict[str, DataFrame], kind: Callable[[str], str]) -> None:
         number = uuid.uuid4().hex
         for name, df in tables.items():
-            self._write(name, df, "base", f"together_{number}")
+            self._write(name, df, kind(name), f"together_{number}")
         self._files.mark(f"{self.root}/_together/{number}")
 
     def refresh(self, name: str, version: str, report: Callable[[], DataFrame]) -> bool:
