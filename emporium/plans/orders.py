@@ -8,11 +8,13 @@ combined map-side.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporium.functions.core import (zero_money, MONEY, exact_sum, month_start, safe_ratio,
-                                     seconds_between, whole_days)
+from emporium.functions.core import (MONEY, date_lit, exact_sum, month_start, safe_ratio,
+                                     seconds_between, whole_days, zero_money)
 from emporium.operators.keyed import keep_last
 from emporium.plans.inputs import Extracts
 from emporium.plans.loads import new_warehouse
@@ -158,3 +160,63 @@ def daily_moving_average_job(spark: SparkSession, extracts_dir: str,
             .select("day", "orders", "revenue",
                     (F.col("orders_sum").cast("double") / days).alias("orders_7d_avg"),
                     (F.col("revenue_sum").cast("double") / days).alias("revenue_7d_avg")))
+
+
+def open_orders(orders: DataFrame, values: DataFrame, last_day: str | dt.date) -> DataFrame:
+    """Orders open at the end of each day up to ``last_day``, by stage, and their item value.
+
+    An order is open from its purchase until the day before its delivery. It is ``placed``, then
+    ``approved``, then ``shipped`` from the dates of these steps on; a step may be missing or come
+    early. Left out are canceled and unavailable orders, and delivered ones without a delivery date.
+    ``values`` holds ``order_id`` and ``value``.
+
+    Each order adds two rows per stage, one where it enters and one where it leaves, and running
+    sums over the days turn them into counts, so the work does not grow with the days an order waits.
+    """
+    status = F.lower(F.trim("order_status"))
+    end = date_lit(last_day)
+    never = F.date_add(end, 1)
+    placed, approved, shipped = [F.col(c).cast("date") for c in (
+        "order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date")]
+    closed = F.coalesce(F.col("order_delivered_customer_date").cast("date"), never)
+    stages = [("placed", placed, F.least(closed, approved, shipped)),
+              ("approved", F.greatest(placed, F.coalesce(approved, never)), F.least(closed, shipped)),
+              ("shipped", F.greatest(placed, F.coalesce(shipped, never)), closed)]
+    kept = orders.where(~status.isin("canceled", "unavailable") & ~(
+        (status == "delivered") & F.col("order_delivered_customer_date").isNull()))
+    value = F.coalesce("value", zero_money())
+    steps = kept.join(values, "order_id", "left").select(value.alias("value"), F.explode(F.array(*[
+        F.struct(F.lit(name).alias("stage"), first.alias("first"), F.least(until, never).alias("until"))
+        for name, first, until in stages])).alias("at")).where("at.first < at.until")
+    moves = steps.select("at.stage", F.col("at.first").alias("day"), F.lit(1).alias("n"), "value").unionByName(
+        steps.select("at.stage", F.col("at.until").alias("day"), F.lit(-1).alias("n"),
+                     (-F.col("value")).cast(MONEY).alias("value")))
+    days = moves.groupBy("stage", "day").agg(F.sum("n").alias("n"), F.sum("value").alias("value"))
+    by_day = Window.partitionBy("stage").orderBy("day")
+    return days.select(
+        "stage", F.sum("n").over(by_day).alias("orders"), F.sum("value").over(by_day).cast(MONEY).alias("value"),
+        "day", F.lead("day").over(by_day).alias("next")).where("orders > 0").select(
+        F.explode(F.sequence("day", F.date_sub("next", 1))).alias("day"), "stage", "orders", "value")
+
+
+def open_orders_job(spark: SparkSession, extracts_dir: str, last_day: str | dt.date = "2024-06-30") -> DataFrame:
+    ex = Extracts(spark, extracts_dir)
+    values = ex.distinct_items().groupBy("order_id").agg(exact_sum("price").alias("value"))
+    return open_orders(ex.latest_orders(), values, last_day)
+
+
+def stale_orders_job(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Values of stored orders that their latest extract row no longer has, as text.
+
+    A keyed load stores an order's first row and never updates it. One row per order and column that
+    differs, with the stored and the latest value; two nulls are equal.
+    """
+    columns = [c for c in specs.ORDERS.columns if c not in specs.ORDERS.key]
+    row = F.struct(*[F.col(c).cast("string").alias(c) for c in columns])
+    both = Extracts(spark, extracts_dir).typed(specs.ORDERS).where("order_id is not null").groupBy(
+        "order_id").agg(F.min_by(row, POS).alias("stored"), F.max_by(row, POS).alias("latest"))
+    values = F.explode(F.array(*[F.struct(
+        F.lit(c).alias("column_name"), F.col(f"stored.{c}").alias("stored_value"),
+        F.col(f"latest.{c}").alias("latest_value")) for c in columns]))
+    return both.where(~F.col("stored").eqNullSafe(F.col("latest"))).select("order_id", values.alias("value")).select(
+        "order_id", "value.*").where(~F.col("stored_value").eqNullSafe(F.col("latest_value")))
