@@ -9,6 +9,7 @@ column expressions.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 START, END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 KINDS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}",
+    # One run of letters, digits and points, no repeated group: the regex engine recurses into those.
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-][A-Za-z0-9.-]*\.[A-Za-z]{2,}",
     "ip": r"(?<![\p{L}\p{N}.])\d{1,3}(?:\.\d{1,3}){3}(?![\p{L}\p{N}]|\.\d)",
     "date": START + r"(?:\d{4}([-/.])\d{2}\1\d{2}|\d{2}([-/.])\d{2}\2\d{4})" + END,
     "ssn": START + r"\d{3}-\d{2}-\d{4}" + END,
@@ -26,7 +28,11 @@ KINDS = {
     "card": START + r"(?:\d{13,19}|\d{4}([ -])\d{4}\3\d{4}\3\d{1,7}|\d{4}([ -])\d{6}\4\d{5})" + END,
 }
 ANY_KIND = "|".join(KINDS.values())
-FIRST_DAY, DAYS = "1900-01-01", (250, 292)  # 73,000 days, up to November 2099
+FIRST_YEAR, MONTHS = 1900, 2400
+# Days that can also be a month, and the others: layouts that put them first or second stay apart.
+EARLY_DAYS, LATE_DAYS = 12, 19
+# Country calling codes of one and of two digits; all others have three.
+CALLING_CODE = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 LAYOUTS = ("yyyy-MM-dd", "dd-MM-yyyy", "MM-dd-yyyy")
 
 
@@ -143,13 +149,15 @@ def _card(text: Column, key: str) -> Column:
 
 
 def _phone(text: Column, key: str) -> Column:
-    country = F.regexp_extract(text, r"^\+?\d{1,3}(?=[ .(-]*\(|[ .-])(?!-\d{3}-)|^\+\d", 0)
-
-    def changed(rest: Column) -> Column:
-        return once(permute_digits(_digits(rest), key), lambda new: F.concat(
-            F.left(text, F.length(text) - F.length(rest)), _laid_out(new, rest)))
+    """The number after the country's code changes, alike however the whole is spelled."""
+    def changed(digits: Column) -> Column:
+        code = F.when(text.startswith("+"), F.length(F.regexp_extract(digits, CALLING_CODE, 0))).otherwise(
+            F.greatest(F.length(digits) - 10, F.lit(0)))
+        return once(code, lambda n: once(permute_digits(
+            F.substring(digits, n + 1, F.length(digits)), key), lambda new: _laid_out(
+                F.concat(F.left(digits, n), new), text)))
 
-    return once(F.substring(text, F.length(country) + 1, F.length(text)), changed)
+    return once(_digits(text), changed)
 
 
 def _ip(text: Column, key: str) -> Column:
@@ -180,19 +188,35 @@ def _ssn(text: Column, key: str) -> Column:
 
 def _date(text: Column, key: str) -> Column:
     plain = F.regexp_replace(text, "[/.]", "-")
-    first = F.lit(FIRST_DAY).cast("date")
-    sizes = tuple(F.lit(n).cast("bigint") for n in DAYS)
 
     def number(layout: str) -> Column:
-        return F.datediff(F.to_date(F.try_to_timestamp(plain, F.lit(layout))), first)
+        return F.to_date(F.try_to_timestamp(plain, F.lit(layout)))
+
+    def date_of(pair: Column, early: Column) -> Column:
+        """The date of a month and day number, null if that month has no such day."""
+        month = F.add_months(F.lit(f"{FIRST_YEAR}-01-01").cast("date"), pair["l"].cast("int"))
+        day = (pair["r"] + F.when(early, 1).otherwise(EARLY_DAYS + 1)).cast("int")
+        return F.when(day <= F.dayofmonth(F.last_day(month)), F.date_add(month, day - 1))
+
+    def moved(date: Column) -> Column:
+        early = F.dayofmonth(date) <= EARLY_DAYS
+        sizes = F.lit(MONTHS).cast("bigint"), F.when(early, EARLY_DAYS).otherwise(LATE_DAYS).cast("bigint")
+        start = F.struct(((F.year(date) - FIRST_YEAR) * 12 + F.month(date) - 1).cast("bigint").alias("l"),
+                         (F.dayofmonth(date) - F.when(early, 1).otherwise(EARLY_DAYS + 1)).cast("bigint").alias("r"))
+        # A step onto 30 February goes on until it meets a real day, so dates stay one to one. One
+        # step in 33 does; 20 in a row practically never.
+        pair = F.aggregate(F.sequence(F.lit(1), F.lit(20)), F.struct(
+            start["l"].alias("l"), start["r"].alias("r"), F.lit(False).alias("done")),
+            lambda at, i: F.when(at["done"], at).otherwise(once(
+                permute(at["l"], at["r"], sizes, key), lambda to: F.struct(
+                    to["l"].alias("l"), to["r"].alias("r"), date_of(to, early).isNotNull().alias("done")))))
+        return once(pair, lambda p: date_of(p, early))
 
     def changed(value: Column) -> Column:
-        day, layout = value["day"], value["layout"]
-        moved = once(permute(F.floor(day / DAYS[1]), day % DAYS[1], sizes, key),
-                     lambda p: F.date_add(first, (p["l"] * DAYS[1] + p["r"]).cast("int")))
-        texts = once(moved, lambda new: F.when(layout == 0, F.date_format(new, LAYOUTS[0])).when(
+        date, layout = value["day"], value["layout"]
+        texts = once(moved(date), lambda new: F.when(layout == 0, F.date_format(new, LAYOUTS[0])).when(
             layout == 1, F.date_format(new, LAYOUTS[1])).otherwise(F.date_format(new, LAYOUTS[2])))
-        return F.when((day >= 0) & (day < DAYS[0] * DAYS[1]), F.replace(
+        return F.when(F.year(date).between(FIRST_YEAR, FIRST_YEAR + MONTHS // 12 - 1), F.replace(
             texts, F.lit("-"), F.regexp_extract(text, "[-/.]", 0))).otherwise(text)
 
     # a day-first reading wins where both are possible
@@ -237,8 +261,16 @@ def pseudonymise(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
 
 
 def session_key(spark: SparkSession) -> str:
-    """The session's ``spark.emporium.pseudonym.key``; set a secret one for real data."""
-    return spark.conf.get("spark.emporium.pseudonym.key", "trial key")
+    """The session's ``spark.emporium.pseudonym.key``.
+
+    Without one the session gets a random key, which nobody can look up: its pseudonyms are linked
+    with each other but not with those of other sessions.
+    """
+    key = spark.conf.get("spark.emporium.pseudonym.key", None)
+    if not key:
+        key = secrets.token_hex(16)
+        spark.conf.set("spark.emporium.pseudonym.key", key)
+    return key
 
 
 def pseudonyms_job(spark: SparkSession, folder: str) -> DataFrame:
