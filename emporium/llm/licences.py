@@ -30,10 +30,14 @@ SENTENCE_WORDS = (
     "treaties|act|status|disclaimers?|permissions?|information|infringement|ownership|claims?|"
     "and|or|if|in|on|of|to|for|by the|is|are|as|that|which|the|this|these|those|under|with|may|shall|"
     "will|can|doctrines?|exceptions?|material|works?|years?|lines?|like|also|date|patents?|trademarks?|assignments?")
+# Where a text stands on one line, its copyright notice ends at these words.
+LICENCE_OPENINGS = (
+    "permission is hereby granted|permission to use|redistribution and use|all rights reserved|licensed under|"
+    "this (?:software|program|library|work|source code) is|the software is provided")
 OWNER_LINE = (
     r"(?m)^[^\p{L}\p{N}\n]*(?:(?:\(c\)[ \t]*|portions[ \t]+(?:are[ \t]+)?)?copyright"
     r"(?:\s*(?:\(c\)|©|[0-9<\[{])|[^\p{L}\p{N}\n]+(?!(?:" + SENTENCE_WORDS + r")(?![\p{L}\p{N}]))[\p{L}\p{N}])"
-    r"|\(c\)\s*[0-9<\[{]|©|all rights reserved).*$")
+    r"|\(c\)\s*[0-9<\[{]|©|all rights reserved).*?(?=$|" + LICENCE_OPENINGS + ")")
 
 
 def canonical(text: Column) -> Column:

@@ -13,6 +13,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import count
 
 import numpy as np
@@ -36,7 +37,6 @@ RARE_SHARE = 0.01  # of documents: tokens in fewer of them link pieces across th
 RAREST = 8         # tokens of a piece that link it in any case
 REACH = 2          # following pieces in a token's list that a piece is linked with
 LEVELS = 2         # times that groups are joined to larger ones
-_tokenizers: dict[str, "ByteBpe"] = {}
 
 
 def _byte_letters() -> dict[str, int]:
@@ -57,9 +57,14 @@ class ByteBpe:
         letters = _byte_letters()
         ranks = {bytes(letters[c] for c in token): i
                  for token, i in spec["model"]["vocab"].items() if token not in self.special}
-        self.text, self.part = (
-            tiktoken.Encoding(os.path.basename(file), pat_str=pattern, mergeable_ranks=ranks,
-                              special_tokens=self.special) for pattern in (PRETOKENS, r"(?s).+"))
+        self._encoding = lambda pattern: tiktoken.Encoding(
+            os.path.basename(file), pat_str=pattern, mergeable_ranks=ranks, special_tokens=self.special)
+        self.text = self._encoding(PRETOKENS)
+
+    @cached_property
+    def part(self):
+        """Encodes a pretoken as a whole; made only for texts that need it."""
+        return self._encoding(r"(?s).+")
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as packed 32-bit integers."""
@@ -76,12 +81,6 @@ class ByteBpe:
                 yield self.part.encode_to_numpy(token, allowed_special="all").tobytes()
 
 
-def tokenizer(file: str) -> ByteBpe:
-    if file not in _tokenizers:
-        _tokenizers[file] = ByteBpe(file)
-    return _tokenizers[file]
-
-
 def tokenize(docs: DataFrame, file: str, end_id: int = 0) -> DataFrame:
     """``row``, ``doc_id`` and ``ids`` (packed 32-bit, closed by ``end_id``) per document.
 
@@ -90,7 +89,7 @@ def tokenize(docs: DataFrame, file: str, end_id: int = 0) -> DataFrame:
     end = np.uint32(end_id).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(file).encode
+        encode = ByteBpe(file).encode     # freed with the task: later stages need the memory
         schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("ids", pa.binary())])
         row = count(TaskContext.get().partitionId() << 36)
         rows = ((next(row), doc_id, encode(text or "") + end) for batch in batches

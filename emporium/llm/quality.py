@@ -31,17 +31,13 @@ _MEASURED = pa.schema([
     *[(name, pa.float64()) for name in MEASURES]])
 _MULTIPLIERS = (np.random.default_rng(8).integers(1, 2**63, 8).astype(np.uint64) << np.uint64(1)
                 ) | np.uint64(1)
-_caches: dict[str, WordCache] = {}
 
 
 def _pieces(model_file: str) -> WordCache:
-    """Word (UTF-8) -> its piece ids as packed 32-bit integers."""
-    if model_file not in _caches:
-        import sentencepiece
-        model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-        _caches[model_file] = WordCache(
-            lambda word: np.array(model.encode(word.decode()), "<u4").tobytes())
-    return _caches[model_file]
+    """Word (UTF-8) -> its piece ids as packed 32-bit integers; freed with the task that made it."""
+    import sentencepiece
+    model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    return WordCache(lambda word: np.array(model.encode(word.decode()), "<u4").tobytes())
 
 
 def _byte_pieces(model_file: str) -> np.ndarray:
