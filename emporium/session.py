@@ -46,7 +46,8 @@ def scratch_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     It is the folder the cluster names in ``spark.checkpoint.dir``. Only when
-    the session names none (a laptop or a test) is a fresh local folder set.
+    a local session names none (a laptop or a test) is a fresh local folder set;
+    on a cluster other machines could not read it, so the call fails there.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
@@ -58,6 +59,8 @@ def scratch_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     local = tempfile.mkdtemp(prefix="emporium-")
     sc.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
