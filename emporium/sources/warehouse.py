@@ -85,6 +85,16 @@ class Warehouse:
         paths = [f"{self._table_dir(name)}/{s}" for s in segs]
         return self.spark.read.parquet(*paths)
 
+    def segments(self, name: str) -> list[str]:
+        """Names of the writes that make up the table, oldest first; a write never changes."""
+        return self._live_segments(name)
+
+    def read_segments(self, name: str, segments: list[str]) -> DataFrame:
+        """The table's rows that came with the given writes."""
+        if not segments:
+            return self.read(name).limit(0)
+        return self.spark.read.parquet(*[f"{self._table_dir(name)}/{s}" for s in segments])
+
     def read_tagged(self, name: str, tag: str) -> DataFrame | None:
         """The rows of the committed segment written under ``tag``, if any."""
         segs = [s for s in self._committed(name) if s.endswith(f"-{tag}")]
