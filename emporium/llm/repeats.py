@@ -3,8 +3,9 @@
 Every ``WINDOW``-byte string has an anchor: its ``GRAM``-byte part with the smallest hash. Equal
 strings have equal anchors, so only surroundings of anchors that several documents share can hold
 a repeat. Where the whole surroundings agree too, their order by ``doc_id`` settles the matter.
-The surroundings that differ - mostly the two ends of a shared passage - are put in a suffix
-array per shard, where equal strings stand side by side.
+The surroundings that differ - mostly the two ends of a shared passage - are cut to the stretch that
+others may hold as well. Equal stretches are settled by their order too; the others are put in a
+suffix array per shard, where equal strings stand side by side.
 """
 
 from __future__ import annotations
@@ -181,27 +182,36 @@ def repeated_strings(texts: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, n
     return owner[later], offset[later]
 
 
-def may_repeat(texts: list[bytes], ids: np.ndarray) -> np.ndarray:
-    """False for texts that surely share no ``WINDOW``-byte string with a text of another id.
+def shared_stretches(texts: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text number, start, end) of the stretch of each text that may repeat.
 
-    Most texts only share common words around their anchor; this keeps them out of the sorting.
+    It runs from the first to the last ``WINDOW``-byte string whose hash a text of another id has too.
+    Texts without such a string are left out, so only strings that may matter have to be sorted.
     """
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    strings = all_run_hashes(np.frombuffer(b"\xff".join(texts), np.uint8), WINDOW) if len(
-        texts) else np.empty(0, np.uint64)
-    begins = np.cumsum(lengths + 1) - lengths - 1
+    strings = all_run_hashes(np.frombuffer(b"\xff".join(texts), np.uint8), WINDOW)
     counts = np.maximum(lengths - WINDOW + 1, 0)
     owner = np.repeat(np.arange(len(texts)), counts)
-    at = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts) + begins[owner]
-    strings = strings[at]
+    offset = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    strings = strings[offset + np.repeat(np.cumsum(lengths + 1) - lengths - 1, counts)]
+    if not len(strings):
+        return owner, offset, offset
     order = np.argsort(strings)
-    strings, owner = strings[order], owner[order]
-    twin = (strings[1:] == strings[:-1]) & (ids[owner[1:]] != ids[owner[:-1]])
-    keep = np.zeros(len(texts), bool)
-    keep[owner[1:][twin]] = keep[owner[:-1][twin]] = True
-    if twin.any():  # also the further texts that hold one of these strings
-        keep[owner[np.isin(strings, strings[1:][twin])]] = True
-    return keep
+    heads = np.flatnonzero(np.diff(strings[order], prepend=~strings[order[:1]]))
+    holders = ids[owner[order]]
+    several = np.minimum.reduceat(holders, heads) < np.maximum.reduceat(holders, heads)
+    shared = np.sort(order[np.repeat(several, np.diff(heads, append=len(order)))])
+    edges = np.flatnonzero(np.diff(owner[shared], prepend=-1, append=len(texts)))
+    first, last = shared[edges[:-1]], shared[edges[1:] - 1]
+    return owner[first], offset[first], offset[last] + WINDOW
+
+
+def later_copies(texts: list[bytes], ids: np.ndarray) -> np.ndarray:
+    """Numbers of the texts that a smaller id holds byte for byte; all their strings are repeats."""
+    earliest: dict[bytes, int] = {}
+    for text, doc_id in zip(texts, ids.tolist()):
+        earliest[text] = min(doc_id, earliest.get(text, doc_id))
+    return np.flatnonzero(np.fromiter(map(earliest.__getitem__, texts), np.int64, len(texts)) < ids)
 
 
 def _settle(table: pa.Table) -> pa.Table:
@@ -212,13 +222,21 @@ def _settle(table: pa.Table) -> pa.Table:
     keys, ids, starts = (table[name].to_numpy() for name in ("key", "doc_id", "start"))
     heads = np.append(np.flatnonzero(np.diff(grams, prepend=grams[:1] ^ 1)), len(grams))
     rows, begin, size = [], 0, 0
-    for a, z in zip(heads[:-1], heads[1:]):
-        size += sum(map(len, texts[a:z]))
+    for head, z in zip(heads[:-1], heads[1:]):
+        size += sum(map(len, texts[head:z]))
         if size >= ARRAY_BYTES or z == len(grams):
-            left = begin + np.flatnonzero(may_repeat(texts[begin:z], ids[begin:z]))
-            if len(left):
-                owner, offset = repeated_strings([texts[i] for i in left], ids[left])
-                rows += _by_key(keys[left[owner]], starts[left[owner]] + offset)
+            left, cut, end = shared_stretches(texts[begin:z], ids[begin:z])
+            left += begin
+            cuts = [texts[i][a:b] for i, a, b in zip(left.tolist(), cut.tolist(), end.tolist())]
+            cut += starts[left]
+            copy = later_copies(cuts, ids[left])
+            counts = np.array([len(cuts[i]) - WINDOW + 1 for i in copy], np.int64)
+            inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            rows += _by_key(keys[np.repeat(left[copy], counts)], np.repeat(cut[copy], counts) + inside)
+            rest = np.delete(np.arange(len(left)), copy)
+            if len(rest):
+                owner, offset = repeated_strings([cuts[i] for i in rest], ids[left[rest]])
+                rows += _by_key(keys[left[rest[owner]]], cut[rest[owner]] + offset)
             begin, size = z, 0
     return pa.table([pa.array(c) for c in zip(*rows)] if rows else [[], []],
                     schema=pa.schema([("key", pa.int64()), ("strings", pa.binary())]))
