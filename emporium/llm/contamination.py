@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from emporium.llm.common import written
+from emporium.session import written
+
 
 WINDOW = 10
 PIECE_WORDS = 1_000        # longer items are cut into overlapping pieces of this many windows

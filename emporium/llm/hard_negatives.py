@@ -17,8 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporium.llm.common import written
-from emporium.session import fresh_location
+from emporium.session import fresh_location, written
 
 GROUP_ROWS = 8_192          # rows indexed together
 PART_ROWS = 16_384          # rows a task passes by

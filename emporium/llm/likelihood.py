@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm.common import TOKENIZER_DIR, written
+from emporium.llm.common import TOKENIZER_DIR
+from emporium.session import written
 
 END = b"\n"          # stands for the end of a document; no word holds a line feed
 MARK = "\N{LOWER ONE EIGHTH BLOCK}"  # opens a word in the vocabulary

@@ -23,7 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm.common import TOKENIZER_DIR, record_batches, written
+from emporium.llm.common import TOKENIZER_DIR, record_batches
+from emporium.session import written
 
 # How byte-level BPE cuts a text before merging.
 PRETOKENS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"

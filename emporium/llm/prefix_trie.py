@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporium.llm.common import written
+from emporium.session import written
+
 
 SEGMENT_TURNS = 4_096     # longer conversations are cut into rows of so many turns
 SHARD_TURNS = 200_000     # turns of distinct conversations in one double array

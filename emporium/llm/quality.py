@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm.common import TOKENIZER_DIR, WordCache, record_batches, written
+from emporium.llm.common import TOKENIZER_DIR, WordCache, record_batches
+from emporium.session import written
 
 SYMBOLS = b"#*$%&|<>"
 MEASURES = ("chars_per_token", "tokens_per_word", "token_entropy", "byte_share")

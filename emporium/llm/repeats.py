@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm.common import all_run_hashes, record_batches, run_hashes, written
+from emporium.llm.common import all_run_hashes, record_batches, run_hashes
 from emporium.llm.suffix_array import suffix_array
+from emporium.session import written
 
 WINDOW, GRAM = 50, 24
 REACH = WINDOW - GRAM       # a string starts at most this far before its anchor

@@ -125,3 +125,9 @@ def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
     got = connected_components(edges).collect()
     assert len(got) == 240 and {r["component"] for r in got} == {0}
+
+
+def test_rounds_do_not_swell_the_estimated_size(spark):
+    pairs = spark.createDataFrame([("p", "s1"), ("p", "s2"), ("p", "s3")], "person string, seller string")
+    plan = co_buyer_rank(pairs)._jdf.queryExecution().optimizedPlan()
+    assert int(plan.stats().sizeInBytes()) < 1_000_000
