@@ -131,3 +131,12 @@ def test_rounds_do_not_swell_the_estimated_size(spark):
     pairs = spark.createDataFrame([("p", "s1"), ("p", "s2"), ("p", "s3")], "person string, seller string")
     plan = co_buyer_rank(pairs)._jdf.queryExecution().optimizedPlan()
     assert int(plan.stats().sizeInBytes()) < 1_000_000
+
+
+def test_kept_rows_carry_each_value_once(spark):
+    """Keys and positions are long; they must not be shuffled a second time inside the kept row."""
+    rows = spark.createDataFrame([("a", 2, "x"), ("a", 1, "y"), ("b", 4, "w")], "k string, at int, v string")
+    kept = keep_first(rows, ("k",), "at").drop("at")
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert "min_by(struct(v," in plan and "min(at" not in plan
+    assert sorted(map(tuple, kept.collect())) == [("a", "y"), ("b", "w")]
