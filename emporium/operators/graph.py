@@ -25,9 +25,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     """
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull())
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    links = written(pairs.where(F.col("a") != F.col("b")).select(
+    # written with the edges from a node to itself, so that ``edges`` is worked out only once
+    given = written(pairs.select(
         F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct(), "links")
+    nodes = given.select(F.col("high").alias("node")).union(given.select("low")).distinct()
+    links = given.where(F.col("high") != F.col("low"))
     before = None
     while True:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)")),

@@ -16,10 +16,12 @@ from emporium.plans.inputs import Extracts
 
 def buyer_seller_edges(ex: Extracts) -> DataFrame:
     """Distinct (person, seller) pairs of delivered purchases."""
-    orders = (ex.person_orders().where(F.col("order_status") == "delivered")
+    persons = ex.raw("customers").select("customer_id", "customer_unique_id").distinct()
+    orders = (ex.latest_orders(["customer_id", "order_status"])
+              .where(F.col("order_status") == "delivered").join(persons, "customer_id")
               .select("order_id", "customer_unique_id"))
-    items = ex.distinct_items().where(F.col("seller_id").isNotNull()).select("order_id",
-                                                                            "seller_id")
+    items = ex.raw("order_items").where(F.col("seller_id").isNotNull()).select(
+        "order_id", "seller_id").distinct()
     return items.join(orders, "order_id").select("customer_unique_id", "seller_id").distinct()
 
 

@@ -140,3 +140,17 @@ def test_kept_rows_carry_each_value_once(spark):
     plan = kept._jdf.queryExecution().optimizedPlan().toString()
     assert "min_by(struct(v," in plan and "min(at" not in plan
     assert sorted(map(tuple, kept.collect())) == [("a", "y"), ("b", "w")]
+
+
+def test_components_work_out_their_edges_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    edges = spark.createDataFrame([("a", "b"), ("c", "b"), ("d", "d"), (None, "e")], "src string, dst string")
+    found = connected_components(edges.mapInArrow(counted, edges.schema)).collect()
+    assert {tuple(r) for r in found} == {("a", "a"), ("b", "a"), ("c", "a"), ("d", "d")}
+    assert seen.value == 4
