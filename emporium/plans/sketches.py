@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,17 +15,20 @@ def distinct_buyers_job(spark: SparkSession, extracts_dir: str,
                         rsd: float = 0.01) -> DataFrame:
     """Per seller and purchase month: exact item rows, estimated distinct buyers.
 
-    HyperLogLog++ sketches (relative standard deviation ``rsd``) are merged
-    map-side, so a hot seller costs one sketch per map task.
+    HyperLogLog sketches (relative standard deviation ``rsd``) are merged
+    map-side, so a hot seller costs one sketch per map task. A sketch holds
+    the few buyers of a small group themselves and grows only with them, so
+    memory does not depend on the number of sellers times a full sketch.
     """
+    registers = math.ceil(2 * math.log2(1.04 / rsd))
     ex = Extracts(spark, extracts_dir)
-    orders = ex.person_orders().select(
+    orders = ex.person_orders(["order_purchase_timestamp"]).select(
         "order_id", "customer_unique_id", month_start("order_purchase_timestamp").alias("month"))
     rows = (ex.distinct_items().where(F.col("seller_id").isNotNull())
             .select("order_id", "seller_id").join(orders, "order_id"))
     return (rows.groupBy("seller_id", "month")
             .agg(F.count(F.lit(1)).alias("items"),
-                 F.approx_count_distinct("customer_unique_id", rsd).alias("buyers")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("customer_unique_id", registers)).alias("buyers")))
 
 
 def heavy_hitters_job(spark: SparkSession, extracts_dir: str,

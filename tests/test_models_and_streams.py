@@ -95,3 +95,9 @@ def test_demand_forecast_and_clusters_have_rows(spark, data_root):
     assert forecast.where(F.col("forecast_units") < 0).count() == 0
     clusters = models.demand_clusters_job(spark, folder, k=3).collect()
     assert abs(sum(r["share"] for r in clusters) - 1.0) < 1e-9
+
+
+def test_a_small_group_holds_no_full_sketch(spark, data_root):
+    """A full sketch of 16,384 registers would be 1,600 columns (MS) of every seller's every month."""
+    plan = sketches.distinct_buyers_job(spark, str(data_root / "sf0.001"))._jdf.queryExecution().executedPlan()
+    assert "hll_sketch_agg" in plan.toString() and "MS[" not in plan.toString()
