@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
+
+from pyspark.sql import functions as F
 
 from emporium.plans import loads
 from emporium.sources import specs
@@ -66,3 +69,10 @@ def test_reports_follow_the_facts(spark, data_root):
     assert [wh.version(name) for name in reports] == versions       # nothing changed, nothing written
     loads.run_warehouse(wh, str(data_root / "odd"), as_of="2023-01-01")
     assert wh.version(reports[0]) != versions[0] and wh.version(reports[1]) == versions[1]
+
+
+def test_random_ids_take_less_space_than_their_text(spark):
+    wh = loads.new_warehouse(spark, "ids")
+    wh.overwrite("ids", spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("id")))
+    files = Path(wh.root.removeprefix("file:")).rglob("*.parquet")
+    assert sum(f.stat().st_size for f in files if f.is_file()) < 0.7 * 32 * 20_000
