@@ -25,12 +25,16 @@ from emporium.session import written
 
 WINDOW, GRAM = 50, 24
 REACH = WINDOW - GRAM       # a string starts at most this far before its anchor
-BUCKET_BYTES = 32_000_000   # of text behind one task's anchors
+BUCKET_BYTES = 8_000_000    # of text behind the anchors that are compared at once
+SHARD_BYTES = 64_000_000    # of documents whose repeats are gathered at once
 CHUNK_BYTES = 16_000_000
 ARRAY_BYTES = 400_000       # per suffix array, unless one anchor needs more
 _ANCHORS = ("bucket int, keys binary, ids binary, counts binary, grams binary, contexts binary, "
-            "places binary, key long, repeated binary")
-_FOUND = pa.schema([("key", pa.int64()), ("repeated", pa.binary()), ("open", pa.binary())])
+            "places binary, repeated_keys binary, repeated binary")
+# places in the documents of one shard; open ones still have to be settled
+_FOUND = pa.schema([("shard", pa.int32()), ("open", pa.bool_()), ("keys", pa.binary()),
+                    ("places", pa.binary())])
+_FOUND_COLUMNS = "shard int, open boolean, keys binary, places binary"
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -54,19 +58,47 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places, grams[places]
 
 
-def _by_key(keys: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """Packed places per key."""
-    order = np.argsort(keys, kind="stable")
-    keys, places = keys[order], places[order].astype(np.uint32)
-    for part in np.split(np.arange(len(keys)), np.flatnonzero(np.diff(keys)) + 1):
+def _split(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Every value with the indices at which it stands."""
+    order = np.argsort(values, kind="stable")
+    for part in np.split(order, np.flatnonzero(np.diff(values[order])) + 1):
         if len(part):
-            yield int(keys[part[0]]), places[part].tobytes()
+            yield int(values[part[0]]), part
+
+
+def _by_shard(keys: np.ndarray, places: np.ndarray, shards: int, is_open: bool = False
+              ) -> Iterator[tuple[int, bool, bytes, bytes]]:
+    """Places packed for all documents of a shard together.
+
+    A document's places come from many buckets. A row for each of them would make more rows per
+    document the more buckets there are.
+    """
+    for shard, at in _split(keys % shards):
+        yield shard, is_open, keys[at].tobytes(), places[at].astype(np.uint32).tobytes()
+
+
+def _gather(table: pa.Table) -> pa.Table:
+    """The places of every document of a shard, each once."""
+    keys, places = (np.frombuffer(b"".join(table[name].to_pylist()), kind)
+                    for name, kind in (("keys", np.int64), ("places", np.uint32)))
+    order = np.lexsort((places, keys))
+    keys, places = keys[order], places[order]
+    new = np.append(True, (np.diff(keys) != 0) | (np.diff(places) != 0))
+    keys, places = keys[new], places[new]
+    heads = np.flatnonzero(np.append(True, np.diff(keys) != 0))
+    ends = np.append(heads[1:], len(keys))
+    return pa.table([pa.array(keys[heads]), pa.array(np.full(len(heads), table["open"][0].as_py())),
+                     pa.array([places[a:z].tobytes() for a, z in zip(heads, ends)], pa.binary())],
+                    names=["_key", "open", "places"])
+
+
+def _per_document(found: DataFrame) -> DataFrame:
+    return found.groupBy("shard", "open").applyInArrow(_gather, "_key long, open boolean, places binary")
 
 
 def _emit_anchors(buckets: int):
     schema = pa.schema([("bucket", pa.int32()), *[(name, pa.binary()) for name in (
-        "keys", "ids", "counts", "grams", "contexts", "places")], ("key", pa.int64()),
-        ("repeated", pa.binary())])
+        "keys", "ids", "counts", "grams", "contexts", "places", "repeated_keys", "repeated")]])
 
     def chunk(held: list[tuple]) -> Iterator[tuple]:
         keys, ids = (np.array([row[i] for row in held], np.int64) for i in (0, 1))
@@ -77,19 +109,15 @@ def _emit_anchors(buckets: int):
         same = np.diff(contexts[order], prepend=contexts[order[:1]] ^ np.uint64(1)) == 0
         lead = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
         later = same & (ids[doc[order]] > ids[doc[order[lead]]])
-        for key, packed in _by_key(keys[doc[order[later]]], places[order[later]]):
-            yield key % buckets, None, None, None, None, None, None, key, packed
-        rest = np.sort(order[~later])
-        bucket = ((grams[rest] >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-        rest = rest[np.argsort(bucket, kind="stable")]
-        bucket = np.sort(bucket)
-        for part in np.split(np.arange(len(rest)), np.flatnonzero(np.diff(bucket)) + 1):
-            if not len(part):
-                continue
-            at = rest[part]
+        again, rest = order[later], np.sort(order[~later])
+        for bucket, at in _split(keys[doc[again]] % buckets):
+            yield (bucket, *[None] * 6, keys[doc[again[at]]].tobytes(),
+                   places[again[at]].astype(np.uint32).tobytes())
+        for bucket, at in _split((grams[rest] >> np.uint64(32)) % np.uint64(buckets)):
+            at = rest[at]
             heads = np.flatnonzero(np.diff(doc[at], prepend=-1))
             docs = doc[at[heads]]
-            yield (int(bucket[part[0]]), keys[docs].tobytes(), ids[docs].tobytes(),
+            yield (bucket, keys[docs].tobytes(), ids[docs].tobytes(),
                    np.diff(heads, append=len(at)).astype(np.uint32).tobytes(),
                    grams[at].astype(np.uint32).tobytes(), contexts[at].tobytes(),
                    places[at].astype(np.uint32).tobytes(), None, None)
@@ -114,35 +142,37 @@ def _emit_anchors(buckets: int):
     return run
 
 
-def _match(table: pa.Table) -> pa.Table:
-    """Anchors repeated from an earlier document, and those whose surroundings differ."""
-    def column(name: str, kind) -> np.ndarray:
-        return np.frombuffer(b"".join(table[name].drop_null().to_pylist()), kind)
-
-    counts = column("counts", np.uint32)
-    keys, ids = (np.repeat(column(name, np.int64), counts) for name in ("keys", "ids"))
-    grams, contexts, places = (column("grams", np.uint32), column("contexts", np.uint64),
-                               column("places", np.uint32))
-    rows = [(key, packed, b"") for key, packed in zip(
-        table["key"].to_pylist(), table["repeated"].to_pylist()) if packed]
-    order = np.argsort(grams, kind="stable")
-    again = grams[order[1:]] == grams[order[:-1]]
-    order = order[np.append(again, False) | np.append(False, again)] if len(order) else order
-    if len(order):
-        order = order[np.lexsort((ids[order], contexts[order], grams[order]))]
-        gram, context, doc = grams[order], contexts[order], ids[order]
-        new_gram = np.diff(gram, prepend=gram[0] ^ np.uint32(1)) != 0
-        new_context = new_gram | (np.diff(context, prepend=context[0]) != 0)
-        first = np.maximum.accumulate(np.where(new_context, np.arange(len(order)), 0))
-        later = doc > doc[first]
-        heads = np.flatnonzero(new_gram)
-        mixed_docs = np.minimum.reduceat(doc, heads) < np.maximum.reduceat(doc, heads)
-        several = np.add.reduceat(new_context.astype(np.int64), heads) > 1
-        unsettled = ~later & np.repeat(mixed_docs & several, np.diff(heads, append=len(order)))
-        rows += [(key, packed, b"") for key, packed in _by_key(keys[order[later]], places[order[later]])]
-        rows += [(key, b"", packed) for key, packed in _by_key(
-            keys[order[unsettled]], places[order[unsettled]])]
-    return pa.table([pa.array(c) for c in zip(*rows)] if rows else [[], [], []], schema=_FOUND)
+def _match(shards: int):
+    def run(table: pa.Table) -> pa.Table:
+        """Anchors repeated from an earlier document, and those whose surroundings differ."""
+        def column(name: str, kind) -> np.ndarray:
+            return np.frombuffer(b"".join(table[name].drop_null().to_pylist()), kind)
+
+        counts = column("counts", np.uint32)
+        keys, ids = (np.repeat(column(name, np.int64), counts) for name in ("keys", "ids"))
+        grams, contexts, places = (column("grams", np.uint32), column("contexts", np.uint64),
+                                   column("places", np.uint32))
+        known = column("repeated_keys", np.int64), column("repeated", np.uint32)
+        order = np.argsort(grams, kind="stable")
+        again = grams[order[1:]] == grams[order[:-1]]
+        order = order[np.append(again, False) | np.append(False, again)] if len(order) else order
+        later = unsettled = np.zeros(0, bool)
+        if len(order):
+            order = order[np.lexsort((ids[order], contexts[order], grams[order]))]
+            gram, context, doc = grams[order], contexts[order], ids[order]
+            new_gram = np.diff(gram, prepend=gram[0] ^ np.uint32(1)) != 0
+            new_context = new_gram | (np.diff(context, prepend=context[0]) != 0)
+            first = np.maximum.accumulate(np.where(new_context, np.arange(len(order)), 0))
+            later = doc > doc[first]
+            heads = np.flatnonzero(new_gram)
+            mixed_docs = np.minimum.reduceat(doc, heads) < np.maximum.reduceat(doc, heads)
+            several = np.add.reduceat(new_context.astype(np.int64), heads) > 1
+            unsettled = ~later & np.repeat(mixed_docs & several, np.diff(heads, append=len(order)))
+        repeated, is_open = order[later], order[unsettled]
+        rows = [*_by_shard(np.append(known[0], keys[repeated]), np.append(known[1], places[repeated]), shards),
+                *_by_shard(keys[is_open], places[is_open], shards, True)]
+        return pa.Table.from_batches(record_batches(iter(rows), _FOUND), _FOUND)
+    return run
 
 
 def _surroundings(buckets: int):
@@ -153,7 +183,7 @@ def _surroundings(buckets: int):
         def rows():
             for batch in batches:
                 for key, doc_id, text, packed in zip(*[c.to_pylist() for c in batch.columns]):
-                    places = np.frombuffer(b"".join(packed), np.uint32).astype(np.int64)
+                    places = np.frombuffer(packed, np.uint32).astype(np.int64)
                     grams = all_run_hashes(np.frombuffer(text, np.uint8), GRAM)[places]
                     bucket = (grams >> np.uint64(32)) % np.uint64(buckets)
                     for at, gram, b in zip(places.tolist(), grams.view(np.int64).tolist(),
@@ -215,40 +245,42 @@ def later_copies(texts: list[bytes], ids: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.fromiter(map(earliest.__getitem__, texts), np.int64, len(texts)) < ids)
 
 
-def _settle(table: pa.Table) -> pa.Table:
-    """Starts of repeated strings among surroundings that share anchors."""
-    table = table.sort_by("gram")
-    grams = table["gram"].to_numpy()
-    texts = table["bytes"].to_pylist()
-    keys, ids, starts = (table[name].to_numpy() for name in ("key", "doc_id", "start"))
-    heads = np.append(np.flatnonzero(np.diff(grams, prepend=grams[:1] ^ 1)), len(grams))
-    rows, begin, size = [], 0, 0
-    for head, z in zip(heads[:-1], heads[1:]):
-        size += sum(map(len, texts[head:z]))
-        if size >= ARRAY_BYTES or z == len(grams):
-            left, cut, end = shared_stretches(texts[begin:z], ids[begin:z])
-            left += begin
-            cuts = [texts[i][a:b] for i, a, b in zip(left.tolist(), cut.tolist(), end.tolist())]
-            cut += starts[left]
-            copy = later_copies(cuts, ids[left])
-            counts = np.array([len(cuts[i]) - WINDOW + 1 for i in copy], np.int64)
-            inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            rows += _by_key(keys[np.repeat(left[copy], counts)], np.repeat(cut[copy], counts) + inside)
-            rest = np.delete(np.arange(len(left)), copy)
-            if len(rest):
-                owner, offset = repeated_strings([cuts[i] for i in rest], ids[left[rest]])
-                rows += _by_key(keys[left[rest[owner]]], cut[rest[owner]] + offset)
-            begin, size = z, 0
-    return pa.table([pa.array(c) for c in zip(*rows)] if rows else [[], []],
-                    schema=pa.schema([("key", pa.int64()), ("strings", pa.binary())]))
-
-
-def kept_bytes(text: bytes, repeated: list[bytes], strings: list[bytes]) -> np.ndarray:
+def _settle(shards: int):
+    def run(table: pa.Table) -> pa.Table:
+        """Starts of repeated strings among surroundings that share anchors."""
+        table = table.sort_by("gram")
+        grams = table["gram"].to_numpy()
+        texts = table["bytes"].to_pylist()
+        keys, ids, starts = (table[name].to_numpy() for name in ("key", "doc_id", "start"))
+        heads = np.append(np.flatnonzero(np.diff(grams, prepend=grams[:1] ^ 1)), len(grams))
+        held, begin, size = [(keys[:0], starts[:0])], 0, 0
+        for head, z in zip(heads[:-1], heads[1:]):
+            size += sum(map(len, texts[head:z]))
+            if size >= ARRAY_BYTES or z == len(grams):
+                left, cut, end = shared_stretches(texts[begin:z], ids[begin:z])
+                left += begin
+                cuts = [texts[i][a:b] for i, a, b in zip(left.tolist(), cut.tolist(), end.tolist())]
+                cut += starts[left]
+                copy = later_copies(cuts, ids[left])
+                counts = np.array([len(cuts[i]) - WINDOW + 1 for i in copy], np.int64)
+                inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+                held.append((keys[np.repeat(left[copy], counts)], np.repeat(cut[copy], counts) + inside))
+                rest = np.delete(np.arange(len(left)), copy)
+                if len(rest):
+                    owner, offset = repeated_strings([cuts[i] for i in rest], ids[left[rest]])
+                    held.append((keys[left[rest[owner]]], cut[rest[owner]] + offset))
+                begin, size = z, 0
+        rows = _by_shard(*map(np.concatenate, zip(*held)), shards)
+        return pa.Table.from_batches(record_batches(rows, _FOUND), _FOUND)
+    return run
+
+
+def kept_bytes(text: bytes, repeated: bytes | None, strings: bytes | None) -> np.ndarray:
     """True for every byte that no repeated string covers."""
     n = len(text)
     edges = np.zeros(n + 1, np.int64)
     for packed, before, after in ((repeated, REACH, WINDOW), (strings, 0, WINDOW)):
-        places = np.frombuffer(b"".join(packed or ()), np.uint32).astype(np.int64)
+        places = np.frombuffer(packed or b"", np.uint32).astype(np.int64)
         np.add.at(edges, np.maximum(places - before, 0), 1)
         np.add.at(edges, np.minimum(places + after, n), -1)
     return np.cumsum(edges[:-1]) == 0
@@ -269,20 +301,16 @@ def find_repeats(docs: DataFrame) -> DataFrame:
         "_key", F.coalesce(docs["doc_id"].cast("long"), last).alias("doc_id"),
         docs["text"].cast("string").cast("binary").alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(1, math.ceil(size / BUCKET_BYTES))
-    found = rows.mapInArrow(_emit_anchors(buckets), _ANCHORS).groupBy("bucket").applyInArrow(
-        _match, "key long, repeated binary, open binary")
-    by_document = written(found.groupBy(F.col("key").alias("_key")).agg(
-        F.collect_list(F.when(F.length("repeated") > 0, F.col("repeated"))).alias("repeated"),
-        F.collect_list(F.when(F.length("open") > 0, F.col("open"))).alias("open")), "anchors")
-    unsettled = by_document.where(F.size("open") > 0).select("_key", "open")
-    settled = rows.join(unsettled, "_key").select("_key", "doc_id", "text", "open").mapInArrow(
+    buckets, shards = (max(1, math.ceil(size / most)) for most in (BUCKET_BYTES, SHARD_BYTES))
+    found = written(_per_document(rows.mapInArrow(_emit_anchors(buckets), _ANCHORS).groupBy(
+        "bucket").applyInArrow(_match(shards), _FOUND_COLUMNS)), "anchors")
+    settled = rows.join(found.where("open").select("_key", "places"), "_key").select(
+        "_key", "doc_id", "text", "places").mapInArrow(
         _surroundings(buckets),
         "bucket int, gram long, key long, doc_id long, start long, bytes binary").groupBy(
-        "bucket").applyInArrow(_settle, "key long, strings binary")
-    strings = settled.groupBy(F.col("key").alias("_key")).agg(F.collect_list("strings").alias("strings"))
-    return written(by_document.select("_key", "repeated").where(F.size("repeated") > 0).join(
-        strings, "_key", "full"), "repeats")
+        "bucket").applyInArrow(_settle(shards), _FOUND_COLUMNS)
+    return written(found.where("not open").select("_key", F.col("places").alias("repeated")).join(
+        _per_document(settled).select("_key", F.col("places").alias("strings")), "_key", "full"), "repeats")
 
 
 def _summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
