@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm.common import TOKENIZER_DIR, record_batches
+from emporium.llm.common import TOKENIZER_DIR, batch_rows, record_batches
 from emporium.session import written
 
 # How byte-level BPE cuts a text before merging.
@@ -94,8 +94,8 @@ def tokenize(docs: DataFrame, file: str, end_id: int = 0) -> DataFrame:
         schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("ids", pa.binary())])
         row = count(TaskContext.get().partitionId() << 36)
         rows = ((next(row), doc_id, encode(text or "") + end) for batch in batches
-                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
-        yield from record_batches(rows, schema, 2048)
+                for doc_id, text in batch_rows(batch))
+        yield from record_batches(rows, schema, 512)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         run, "row long, doc_id long, ids binary")
@@ -104,7 +104,7 @@ def tokenize(docs: DataFrame, file: str, end_id: int = 0) -> DataFrame:
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts, docs, length = np.zeros(1, np.int64), 0, 0
     for batch in batches:
-        for packed in batch.column(0).to_pylist():
+        for packed, in batch_rows(batch):
             ids = np.unique(np.frombuffer(packed, "<u4"))
             if ids[-1] >= len(counts):
                 counts = np.concatenate([counts, np.zeros(int(ids[-1]) + 1, np.int64)])
@@ -128,7 +128,7 @@ def _postings(frequency: np.ndarray, n_docs: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens, others, rows = [], [], []
-            for row, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for row, packed in batch_rows(batch):
                 found = np.unique(rank[np.frombuffer(packed, "<u4")])
                 found = found[np.searchsorted(found, alone):]
                 found = found[:max(RAREST, np.searchsorted(found, rare))]
@@ -320,7 +320,7 @@ def _whole_windows(window: int):
 
         def rows():
             for batch in batches:
-                for doc_id, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                for doc_id, packed in batch_rows(batch):
                     n = len(packed) // 4
                     for start in range(0, n // window * window, window):
                         piece = packed[4 * start:4 * (start + window)]

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm.common import all_run_hashes, record_batches, run_hashes
+from emporium.llm.common import all_run_hashes, batch_rows, record_batches, run_hashes
 from emporium.llm.suffix_array import suffix_array
 from emporium.session import written
 
@@ -126,7 +126,7 @@ def _emit_anchors(buckets: int):
         def rows():
             held, size = [], 0
             for batch in batches:
-                for key, doc_id, text in zip(*[c.to_pylist() for c in batch.columns]):
+                for key, doc_id, text in batch_rows(batch):
                     data = np.frombuffer(text or b"", np.uint8)
                     places, grams = anchors(data)
                     around = run_hashes(data, np.maximum(places - REACH, 0),
@@ -182,7 +182,7 @@ def _surroundings(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
             for batch in batches:
-                for key, doc_id, text, packed in zip(*[c.to_pylist() for c in batch.columns]):
+                for key, doc_id, text, packed in batch_rows(batch):
                     places = np.frombuffer(packed, np.uint32).astype(np.int64)
                     grams = all_run_hashes(np.frombuffer(text, np.uint8), GRAM)[places]
                     bucket = (grams >> np.uint64(32)) % np.uint64(buckets)
@@ -319,7 +319,7 @@ def _summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def rows():
         for batch in batches:
-            for doc_id, text, repeated, strings in zip(*[c.to_pylist() for c in batch.columns]):
+            for doc_id, text, repeated, strings in batch_rows(batch):
                 text = text or b""
                 if not (repeated or strings):
                     yield doc_id, len(text), 0, 0, hashlib.sha256(text).hexdigest()
