Keyed inserts: read the batch once

Symptom: warehouse_from_csv parsed every extract three times to load it, and once more to check a primary key.
Evidence: the plan of a keyed insert had three scans of its batch, one for rows with whole keys and two for rows with a null key part.
Fix: rows with a null key part are numbered and pass through the same grouping, so one scan is left beside the check of primary keys.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1728 -> 1876 s, shuffle 5.05 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 5.94 -> 3.56 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 7261 -> 7593 s, shuffle 29.27 -> 27.56 GB, spill 0.00 -> 0.00 GB, read 36.06 -> 21.73 GB, longest task 18 -> 28 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1816 -> 1575 s, shuffle 4.80 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 5.87 -> 3.53 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -62,13 +62,26 @@ def new_rows(batch: DataFrame, stored: DataFrame | None, key, order: str) -> Dat
 
     A row is admitted when a key part is null, or when its key is not stored
     and it is the first batch row with that key by ``order``.
+
+    The batch is read once: a row with a null key part is numbered, which makes
+    it a group of its own beside the groups of equal keys.
     """
-    key = list(key)
-    firsts = batch.where(no_null(key))
-    firsts = _pick(firsts, key, order, newest=False)
+    key, number, types = list(key), "_null_key", dict(batch.dtypes)
+
+    def numbered(df: DataFrame) -> DataFrame:
+        return df.withColumn(number, F.when(any_null(key), F.monotonically_increasing_id()).otherwise(-1))
+
+    rank = F.col(order)
+    if batch.schema[order].nullable:  # a null would leave nothing of a row that is alone in its group
+        rank = F.when(rank.isNotNull() | (F.col(number) >= 0), F.struct(rank))
+    from_key = [c for c in key if types[c] not in ("float", "double")]  # in groups, zeros lose their sign
+    others = [c for c in batch.columns if c != order and c not in from_key] or key
+    firsts = numbered(batch).groupBy(*key, number).agg(
+        F.min_by(F.struct(*others), rank).alias("_row"), F.min(order).alias("_order"))
     if stored is not None:
-        firsts = firsts.join(stored.select(*key).where(no_null(key)), on=key, how="left_anti")
-    return firsts.unionByName(batch.where(any_null(key)))
+        firsts = firsts.join(numbered(stored.select(*key)), on=[*key, number], how="left_anti")
+    return firsts.select(*[F.col(c) if c in from_key else F.col("_order").alias(c) if c == order
+                           else F.col(f"_row.{c}").alias(c) for c in batch.columns])
 
 
 def check_primary_key(df: DataFrame, key, table: str) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from emporium.operators.graph import co_buyer_rank, connected_components
-from emporium.operators.keyed import keep_first, keep_last
+from emporium.operators.keyed import keep_first, keep_last, new_rows
 from emporium.operators.ranking import global_rank
 
 
@@ -45,6 +45,19 @@ def test_global_rank_over_many_ranges(spark):
     assert got == expected
 
 
+def test_new_rows_reads_its_batch_once(spark, tmp_path):
+    rows = [("a", 1, "second", 2), ("a", 1, "first", 1), ("b", 1, "stored before", 3), (None, 1, "x", 4),
+            (None, 1, "x", 4), ("c", None, "no place", None), (None, None, None, None), ("d", 1, "no place", None)]
+    spark.createDataFrame(rows, "k string, n int, v string, p int").write.parquet(f"{tmp_path}/batch")
+    batch = spark.read.parquet(f"{tmp_path}/batch")
+    stored = spark.createDataFrame([("b", 1), (None, 1), ("c", None)], "k string, n int")
+    for known, expected in ((None, [rows[1], rows[2], *rows[3:7], ("d", 1, None, None)]),
+                            (stored, [rows[1], *rows[3:7], ("d", 1, None, None)])):
+        found = new_rows(batch, known, ("k", "n"), "p")
+        assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
+        assert found._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
+
+
 def test_keep_first_and_last_follow_position(spark):
     rows = [("k", "a", 3), ("k", "b", 1), ("k", "c", 2), (None, "n1", 0), (None, "n2", 4)]
     df = spark.createDataFrame(rows, "k string, v string, p long")
