@@ -18,6 +18,7 @@ from emporium.plans.inputs import Extracts
 from emporium.functions.core import composite_score, exact_sum, recency_bonus
 from emporium.operators.ranking import global_rank
 from emporium.plans.facts import delivered_items
+from emporium.session import written
 
 DEFAULT_AS_OF = "2024-07-01"
 
@@ -52,7 +53,9 @@ def value_ranking(facts: DataFrame, group_col: str, rating_col: str,
                   status: str = "delivered") -> DataFrame:
     """Ranking of ``group_col`` values by the score of their delivered sales."""
     totals = value_totals(delivered_items(facts, status), group_col)
-    ranked = rank_by_score(score(totals, as_of), rating_col)
+    # the ranking goes over the scores twice, and working them out shuffles the facts
+    scored = written(score(totals, as_of).drop("bonus"), "scores")
+    ranked = rank_by_score(scored, rating_col)
     return ranked.select(group_col, "total_spent", "total_orders", "last_order_date",
                          rating_col)
 

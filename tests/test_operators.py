@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from datetime import date
+from decimal import Decimal
 
 import numpy as np
 from pyspark.sql import Window
@@ -12,6 +14,8 @@ from pyspark.sql import functions as F
 from emporium.operators.graph import co_buyer_rank, connected_components
 from emporium.operators.keyed import keep_first, keep_last, new_rows
 from emporium.operators.ranking import global_rank
+from emporium.plans.customer_value import value_ranking
+from emporium.sources.specs import FACT_DDL
 
 
 def test_global_rank_equals_window_rank(spark):
@@ -45,6 +49,17 @@ def test_global_rank_over_many_ranges(spark):
     assert got == expected
 
 
+def test_value_ranking_goes_over_the_facts_once(spark):
+    day, cents = date(2024, 6, 1), Decimal("10.00")
+    sales = [("o1", "a", "delivered"), ("o2", "a", "delivered"), ("o3", None, "delivered"), ("o4", "b", "shipped"),
+             ("o5", "c", "delivered")]
+    facts = spark.createDataFrame([(o, 1, "p", "s", c, cents, status, day) for o, c, status in sales], FACT_DDL)
+    ranked = value_ranking(facts, "customer_id", "rating")
+    assert {(r["customer_id"], r["total_orders"], r["rating"]) for r in ranked.collect()} == {
+        ("a", 2, 1), (None, 1, 2), ("c", 1, 2)}
+    assert "order_status" not in ranked._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_new_rows_reads_its_batch_once(spark, tmp_path):
     rows = [("a", 1, "second", 2), ("a", 1, "first", 1), ("b", 1, "stored before", 3), (None, 1, "x", 4),
             (None, 1, "x", 4), ("c", None, "no place", None), (None, None, None, None), ("d", 1, "no place", None)]
